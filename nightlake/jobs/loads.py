@@ -114,9 +114,10 @@ def replay_daily_runs_otp_failures(spark: SparkSession, source_dir: str) -> Data
     ws = Workspace(spark, source_dir)
     layout = ws.layout("replay-otp_failures")
     spec = ws.spec("otp_failures")
-    rows = []
+    rows, columns = [], None
     for run in month_runs():
-        load = TableLoad(spark, ws.source, spec, ws.dictionary, ws.catalog, [run], layout)
+        load = TableLoad(spark, ws.source, spec, ws.dictionary, ws.catalog, [run], layout, columns)
+        columns = load.columns
         result = load.run()
         rows.append((run.day, result.row_count, result.new_keys))
     report = spark.createDataFrame(rows, "run_day date, row_count bigint, new_keys bigint")

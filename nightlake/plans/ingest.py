@@ -114,6 +114,7 @@ class TableLoad:
         catalog: DataFrame,
         runs: Sequence[Run],
         layout: LakeLayout,
+        columns: Sequence[conform.LakeColumn] | None = None,
     ):
         if not runs:
             raise ValueError("no runs")
@@ -121,7 +122,10 @@ class TableLoad:
             raise ValueError(f"at most {MAX_RUNS_PER_PASS} runs per pass")
         self.spark, self.source, self.spec, self.layout = spark, source, spec, layout
         self.runs = sorted(runs, key=lambda r: r.logical_time)
-        self.columns = conform.lake_columns(dictionary, catalog, spec.table_name)
+        self.dictionary, self.catalog = dictionary, catalog
+        if columns is None:
+            columns = conform.lake_columns(dictionary, catalog, spec.table_name)
+        self.columns = list(columns)
         self.plan = pii.pii_plan(self.columns) if self.columns else None
         self.lake_path = layout.lake_path(spec.lake_name)
         self.key_path = layout.key_path(spec.lake_name)
@@ -313,7 +317,7 @@ def backfill(spark, source, spec, dictionary, catalog, runs: Sequence[Run], layo
         todo = [r for r in runs if r.batch_id not in done]
     if not todo:
         return probe, LoadResult(spec.table_name, "loaded", batch_ids=probe.batch_ids)
-    load = TableLoad(spark, source, spec, dictionary, catalog, todo, layout)
+    load = TableLoad(spark, source, spec, dictionary, catalog, todo, layout, probe.columns)
     result = load.run(record=True)
     result.batch_ids = probe.batch_ids
     return probe, result
@@ -336,3 +340,18 @@ def ingest_all(spark, source, specs: Sequence[TableSpec], dictionary, catalog, r
         except Exception as exc:  # reported per table, by design
             results.append(LoadResult(spec.table_name, "failed", error=f"{type(exc).__name__}: {exc}"))
     return results
+
+
+def resume_from_staging(load: TableLoad, staging_path: str) -> LoadResult:
+    """Second step of an encrypted load: staged plaintext -> stored keys -> lake ciphertext.
+
+    The staged batch is read back with the schema the first step wrote; on success the
+    staging folder is removed, on failure it is kept so the step can be retried.
+    """
+    schema = load.prepared(load.source(load.spec.table_name).limit(0)).schema
+    staged = load.spark.read.schema(schema).parquet(staging_path)
+    load.staging_path = staging_path
+    new_keys, key_rows = load.store_keys(staged)
+    rows, lost = load.append(staged, key_rows)
+    load.drop_staging()
+    return LoadResult(load.spec.table_name, "loaded", rows, new_keys, lost, load.batch_ids)
