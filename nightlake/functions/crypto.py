@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 KEY_STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-_GCM = F.lit("GCM")
-_DEFAULT = F.lit("DEFAULT")
+MODE = "GCM"
+PADDING = "DEFAULT"
 
 
 def key_id(key_value: Column, loaded_at: Column) -> Column:
@@ -42,7 +42,7 @@ def random_keyset() -> Column:
 
 def encrypt(value: Column, keyset: Column, aad: Column) -> Column:
     """AES-256-GCM ciphertext of the value's text, bound to the associated data's text."""
-    return F.aes_encrypt(value.cast("string"), keyset, _GCM, _DEFAULT, aad=aad.cast("string"))
+    return F.aes_encrypt(value.cast("string"), keyset, F.lit(MODE), F.lit(PADDING), aad=aad.cast("string"))
 
 
 def decrypt(ciphertext: Column, keyset: Column, aad: Column, strict: bool = False) -> Column:
@@ -52,6 +52,6 @@ def decrypt(ciphertext: Column, keyset: Column, aad: Column, strict: bool = Fals
     gives NULL instead.  NULL ciphertext, key or associated data gives NULL in both modes.
     """
     fn = F.aes_decrypt if strict else F.try_aes_decrypt
-    plain = fn(ciphertext, keyset, _GCM, _DEFAULT, aad.cast("string"))
+    plain = fn(ciphertext, keyset, F.lit(MODE), F.lit(PADDING), aad.cast("string"))
     guarded = F.when(keyset.isNotNull() & aad.isNotNull(), plain)
     return guarded.cast("string")

@@ -75,3 +75,21 @@ class Workspace:
 
     def layout(self, label: str) -> LakeLayout:
         return LakeLayout.under(session.fresh_folder(self.spark, label))
+
+
+# SQL (DuckDB dialect, RE2 regular expressions) of the load's text cleaning, used by the
+# reference SQL that states what several jobs return.
+BREAK_RE2 = r"(?:\r\n|[\n\r\x0B\f\x1C\x1D\x1E\x85\x{2028}\x{2029}])"
+
+
+def flatten_sql(col: str) -> str:
+    return f"regexp_replace(regexp_replace({col}, '{BREAK_RE2}\\z', ''), '{BREAK_RE2}', ' ', 'g')"
+
+
+def clean_sql(col: str) -> str:
+    flat = flatten_sql(col)
+    return f"CASE WHEN {flat} IN ('None', 'NaT', 'nan', '') THEN NULL ELSE {flat} END"
+
+
+def scrub_sql(col: str) -> str:
+    return f"CASE WHEN {col} IN ('None', 'NaT', 'nan', '') THEN NULL ELSE {col} END"

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from nightlake.functions import text
 from nightlake.functions import types as lt
-from nightlake.jobs.common import KNOWN_BAD_KEYS, NIGHTLY_RUN, UTC, Workspace
+from nightlake.jobs.common import KNOWN_BAD_KEYS, NIGHTLY_RUN, UTC, Workspace, clean_sql, flatten_sql, scrub_sql
 from nightlake.operators import checks, clean, conform, incremental
 from nightlake.sources import files
 from nightlake.sources.schemas import SOURCE_TABLES, declared_schema
@@ -199,3 +199,154 @@ def check_unique_logins(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_not_null_otp_user(spark: SparkSession, source_dir: str) -> DataFrame:
     """OTP failures whose user is unknown (NULL user_id), raw."""
     return checks.check_not_null(Workspace(spark, source_dir).table("otp_failures"), "user_id")
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the
+# jobs above return; the tests compare each job with it.
+
+_LOGIN_TEXT = ("ip_address", "login_status", "failure_reason", "user_agent", "session_id")
+_REG_TEXT = ("full_name", "email", "phone_number", "id_number", "address", "referral_code", "channel", "log_data")
+
+FLATTENED_DONATION_MESSAGES_SQL = f"SELECT trx_id, {flatten_sql('message')} AS message FROM donations"
+
+SCRUBBED_LOGINS_SQL = (
+    "SELECT login_id, user_id, device_id, "
+    + ", ".join(f"{scrub_sql(c)} AS {c}" for c in _LOGIN_TEXT[:4])
+    + f", geo, {scrub_sql('session_id')} AS session_id, created_date, update_date FROM logins"
+)
+
+CLEANED_REGISTRATIONS_SQL = (
+    "SELECT id, user_id, "
+    + ", ".join(f"{clean_sql(c)} AS {c}" for c in _REG_TEXT[:4])
+    + f", birth_date, {clean_sql('address')} AS address, {clean_sql('referral_code')} AS referral_code, "
+    f"{clean_sql('channel')} AS channel, status, is_verified, {clean_sql('log_data')} AS log_data, "
+    "created_datetime, updated_datetime FROM registrations"
+)
+
+NIGHTLY_LOGINS_WINDOW_SQL = (
+    "SELECT * FROM logins WHERE update_date >= TIMESTAMP '2026-02-14 00:00:00' "
+    "AND update_date < TIMESTAMP '2026-02-16 00:00:00'"
+)
+
+EVENING_RUN_REGISTRATIONS_SQL = (
+    "SELECT * FROM registrations WHERE updated_datetime >= TIMESTAMP '2026-03-01 00:00:00' "
+    "AND updated_datetime < TIMESTAMP '2026-03-03 00:00:00'"
+)
+
+DONATIONS_SINCE_SQL = "SELECT * FROM donations WHERE updated_date >= TIMESTAMP '2026-02-25 00:00:00'"
+
+NIGHTLY_REGISTRATIONS_WITHOUT_BAD_IDS_SQL = (
+    "SELECT * FROM registrations WHERE updated_datetime >= TIMESTAMP '2026-02-14 00:00:00' "
+    "AND updated_datetime < TIMESTAMP '2026-02-16 00:00:00' AND id <> 7934"
+)
+
+STAMPED_DEVICES_SQL = "SELECT TIMESTAMP '2026-02-16 03:05:00' AS row_loaded_ts, * FROM devices"
+
+NIGHTLY_WINDOW_COUNTS_SQL = """
+SELECT c.db_name, c.table_name, c.date_col, n.row_count, n.row_count = 0 AS skipped
+FROM (SELECT DISTINCT db_name, table_name, date_col, status FROM ingest_config) c
+JOIN (
+  SELECT 'registrations' AS t, count(*) AS row_count FROM registrations
+   WHERE updated_datetime >= TIMESTAMP '2026-02-14' AND updated_datetime < TIMESTAMP '2026-02-16' AND id <> 7934
+  UNION ALL SELECT 'logins', count(*) FROM logins
+   WHERE update_date >= TIMESTAMP '2026-02-14' AND update_date < TIMESTAMP '2026-02-16'
+  UNION ALL SELECT 'devices', count(*) FROM devices
+   WHERE created_date >= TIMESTAMP '2026-02-14' AND created_date < TIMESTAMP '2026-02-16'
+  UNION ALL SELECT 'otp_failures', count(*) FROM otp_failures
+   WHERE updated_date >= TIMESTAMP '2026-02-14' AND updated_date < TIMESTAMP '2026-02-16'
+  UNION ALL SELECT 'accounts', count(*) FROM accounts
+   WHERE updated_date >= TIMESTAMP '2026-02-14' AND updated_date < TIMESTAMP '2026-02-16'
+  UNION ALL SELECT 'donations', count(*) FROM donations
+   WHERE updated_date >= TIMESTAMP '2026-02-14' AND updated_date < TIMESTAMP '2026-02-16'
+  UNION ALL SELECT 'agencies', count(*) FROM agencies
+   WHERE updated_date >= TIMESTAMP '2026-02-14' AND updated_date < TIMESTAMP '2026-02-16'
+) n ON n.t = c.table_name
+WHERE c.status IS DISTINCT FROM 'off'
+"""
+
+ACCOUNTS_LAKE_TYPES_SQL = """
+SELECT account_id, user_id, account_number, holder_name, account_type, CAST(balance AS DOUBLE) AS balance,
+       CAST(va_trx_id AS DECIMAL(38, 9)) AS va_trx_id, currency, status, opened_date,
+       CAST(updated_date AS TIMESTAMP) AS updated_date
+FROM accounts
+"""
+
+DEVICES_LAKE_TYPES_SQL = r"""
+SELECT device_id, user_id, os_name, os_version, app_version, device_model, push_token,
+       CASE WHEN fingerprint IS NULL THEN NULL ELSE '\x' || lower(hex(fingerprint)) END AS fingerprint,
+       CAST(to_json(permissions) AS VARCHAR) AS permissions, is_rooted, CAST(battery AS DOUBLE) AS battery,
+       CAST(screen_dpi AS BIGINT) AS screen_dpi, created_date, last_seen
+FROM devices
+"""
+
+CONFORMED_REGISTRATIONS_SQL = """
+SELECT TIMESTAMP '2026-02-16 03:05:00' AS row_loaded_ts, id, user_id, full_name, email, phone_number, id_number,
+       birth_date, address, channel, CAST(status AS BIGINT) AS status, is_verified, log_data,
+       created_datetime, updated_datetime
+FROM registrations
+"""
+
+LEGACY_ALIGNED_ACCOUNTS_SQL = """
+SELECT TIMESTAMP '2026-02-16 03:05:00' AS row_loaded_ts, account_id, status, currency, user_id, account_number,
+       holder_name, account_type, CAST(balance AS DOUBLE) AS balance, opened_date,
+       CAST(updated_date AS TIMESTAMP) AS updated_date, CAST(NULL AS VARCHAR) AS legacy_segment
+FROM accounts
+"""
+
+_LAKE_TYPE_CASE = """CASE
+    WHEN column_name = 'logo_web' THEN 'STRING'
+    WHEN column_name IN ('bni_trx_id_va', 'va_trx_id') THEN 'NUMERIC'
+    WHEN data_type IN ('int8', 'int4', 'int2', 'bigserial') THEN 'INT64'
+    WHEN data_type = 'bytea' THEN 'STRING'
+    WHEN data_type IN ('varchar', 'text', 'bpchar', 'jsonb', 'json', 'uuid', 'UUID', '_text') THEN 'STRING'
+    WHEN data_type IN ('float8', 'float4', 'numeric') THEN 'FLOAT64'
+    WHEN data_type IN ('timestamptz', 'timestamp') THEN 'TIMESTAMP'
+    ELSE upper(data_type) END"""
+
+CATALOG_LAKE_TYPES_SQL = f"""
+SELECT DISTINCT table_name, column_name, {_LAKE_TYPE_CASE} AS data_type, description
+FROM source_catalog WHERE column_name NOT IN ('log_data', 'call_to_action')
+"""
+
+LAKE_SCHEMAS_SQL = f"""
+WITH d AS (SELECT DISTINCT table_name, ordinal, column_name, data_type, pii FROM column_dictionary),
+c AS ({CATALOG_LAKE_TYPES_SQL}),
+s AS (
+  SELECT DISTINCT table_name, 0 AS ordinal, 'row_loaded_ts' AS column_name, 'TIMESTAMP' AS data_type, 'FALSE' AS pii
+  FROM d WHERE table_name NOT IN (SELECT table_name FROM d WHERE column_name = 'row_loaded_ts')
+),
+a AS (SELECT * FROM d UNION ALL SELECT * FROM s),
+r AS (
+  SELECT a.table_name, a.column_name, a.ordinal,
+         coalesce(a.pii = 'TRUE' AND a.column_name <> 'row_loaded_ts', false) AS pii,
+         CASE WHEN a.column_name = 'row_loaded_ts' THEN 'TIMESTAMP'
+              WHEN a.column_name = 'logo_web' THEN 'STRING'
+              WHEN a.column_name IN ('bni_trx_id_va', 'va_trx_id') THEN 'NUMERIC'
+              ELSE coalesce(c.data_type, a.data_type) END AS lake
+  FROM a LEFT JOIN c ON a.table_name = c.table_name AND a.column_name = c.column_name
+)
+SELECT table_name,
+       CAST(row_number() OVER (PARTITION BY table_name
+            ORDER BY CASE WHEN column_name = 'row_loaded_ts' THEN 0 ELSE 1 END, ordinal) AS INTEGER) AS ordinal,
+       column_name,
+       CASE WHEN pii THEN 'binary' ELSE CASE lake WHEN 'STRING' THEN 'string' WHEN 'INT64' THEN 'bigint'
+            WHEN 'FLOAT64' THEN 'double' WHEN 'NUMERIC' THEN 'decimal(38,9)' WHEN 'TIMESTAMP' THEN 'timestamp'
+            WHEN 'DATE' THEN 'date' WHEN 'BOOL' THEN 'boolean' WHEN 'BYTES' THEN 'binary'
+            WHEN 'TIME' THEN 'string' WHEN 'INTERVAL' THEN 'string' END END AS spark_type,
+       pii
+FROM r
+WHERE table_name IN ('registrations', 'logins', 'devices', 'otp_failures', 'accounts', 'donations', 'agencies')
+"""
+
+REGISTRATIONS_AS_STORED_SQL = "SELECT * FROM registrations"
+
+DONATIONS_ROUND_TRIP_SQL = "SELECT * FROM donations"
+
+FIRST_TEN_LOGINS_SQL = "SELECT login_id, user_id, login_status, update_date FROM logins ORDER BY login_id LIMIT 10"
+
+REPEATED_LOGIN_IDS_SQL = (
+    "SELECT login_id, count(*) AS n FROM logins WHERE login_id IS NOT NULL GROUP BY login_id HAVING count(*) > 1"
+)
+
+OTP_FAILURES_WITHOUT_USER_SQL = "SELECT * FROM otp_failures WHERE user_id IS NULL"
