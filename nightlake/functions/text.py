@@ -14,7 +14,9 @@ SENTINELS = ("None", "NaT", "nan", "")
 # Lower-cased, trimmed spellings that look like a sentinel but are not blanked.
 LOOKALIKES = ("none", "nan", "nat")
 
-_EDGE_SPACE = r"^[\s\x1C-\x1F\x85\xA0\u2028\u2029]+|[\s\x1C-\x1F\x85\xA0\u2028\u2029]+$"
+# Characters trimmed from both ends before comparing with the look-alike spellings.
+EDGE_SPACE_CLASS = r"[\t\n\x0B\f\r \x1C-\x1F\x85\xA0\u2028\u2029]"
+_EDGE_SPACE = f"^{EDGE_SPACE_CLASS}+|{EDGE_SPACE_CLASS}+$"
 
 
 def flatten_lines(c: Column) -> Column:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nightlake.jobs.common import NIGHTLY_RUN, Workspace, backfill_runs, month_runs
+from nightlake.jobs.common import NIGHTLY_RUN, Workspace, backfill_runs, clean_sql, month_runs
 from nightlake.plans import ingest
 from nightlake.plans.ingest import Run, TableLoad
 
@@ -129,3 +129,100 @@ def replay_daily_runs_otp_failures(spark: SparkSession, source_dir: str) -> Data
         F.sum("row_count").over(upto).cast("bigint").alias("lake_total"),
         F.sum("new_keys").over(upto).cast("bigint").alias("key_total"),
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the plain device loads return: rows of each run's
+# window, cleaned and conformed, stamped one day after the run's logical time (03:05).
+
+
+def _device_runs_sql(first_day: str, last_day: str) -> str:
+    stamp = "CAST(r.run_day AS TIMESTAMP) + INTERVAL '1 day 3 hours 5 minutes'"
+    text_cols = ("os_name", "os_version", "app_version", "device_model", "push_token")
+    return f"""
+WITH r AS (SELECT CAST(d AS DATE) AS run_day
+           FROM range(DATE '{first_day}', DATE '{last_day}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d))
+SELECT {stamp} AS row_loaded_ts, device_id, user_id,
+       {", ".join(f"{clean_sql(c)} AS {c}" for c in text_cols)},
+       CASE WHEN fingerprint IS NULL THEN NULL ELSE '\\x' || lower(hex(fingerprint)) END AS fingerprint,
+       CAST(to_json(permissions) AS VARCHAR) AS permissions, is_rooted, CAST(battery AS DOUBLE) AS battery,
+       CAST(screen_dpi AS BIGINT) AS screen_dpi, created_date, last_seen, CAST({stamp} AS DATE) AS load_date
+FROM devices JOIN r
+  ON created_date >= CAST(r.run_day AS TIMESTAMP) - INTERVAL 1 DAY
+ AND created_date < CAST(r.run_day AS TIMESTAMP) + INTERVAL 1 DAY
+"""
+
+
+NIGHTLY_DEVICE_LOAD_SQL = _device_runs_sql("2026-02-15", "2026-02-15")
+DEVICE_BACKFILL_SQL = _device_runs_sql("2026-02-08", "2026-02-15")
+TWO_NIGHTS_DEVICE_LAKE_SQL = _device_runs_sql("2026-02-14", "2026-02-15")
+
+_OTP_WINDOW = (
+    "updated_date >= CAST(r.run_day AS TIMESTAMP) - INTERVAL 1 DAY "
+    "AND updated_date < CAST(r.run_day AS TIMESTAMP) + INTERVAL 1 DAY"
+)
+
+OTP_REPLAY_REPORT_SQL = f"""
+WITH r AS (SELECT CAST(d AS DATE) AS run_day
+           FROM range(DATE '2026-02-01', DATE '2026-03-04', INTERVAL 1 DAY) t(d)),
+per_run AS (
+  SELECT r.run_day, count(o.id) AS row_count, count(DISTINCT o.user_id) AS new_keys
+  FROM r LEFT JOIN otp_failures o ON {_OTP_WINDOW.replace("updated_date", "o.updated_date")}
+  GROUP BY r.run_day
+)
+SELECT run_day, row_count, new_keys,
+       CAST(sum(row_count) OVER (ORDER BY run_day) AS BIGINT) AS lake_total,
+       CAST(sum(new_keys) OVER (ORDER BY run_day) AS BIGINT) AS key_total
+FROM per_run
+"""
+
+
+def _window_sql(col: str, first: str = "2026-02-14", last: str = "2026-02-16") -> str:
+    return f"{col} >= TIMESTAMP '{first}' AND {col} < TIMESTAMP '{last}'"
+
+
+def _lost_sql(values: list[tuple[str, str]], key: str) -> str:
+    """Rows where some non-NULL cleaned personal value has a NULL key or associated data."""
+    terms = [f"({v} IS NOT NULL AND ({key} IS NULL OR {aad} IS NULL))" for v, aad in values]
+    return "count(*) FILTER (WHERE " + " OR ".join(terms) + ")"
+
+
+_NIGHT_REG = f"FROM registrations WHERE {_window_sql('updated_datetime')} AND id <> 7934"
+_NIGHT_LOG = f"FROM logins WHERE {_window_sql('update_date')}"
+_NIGHT_DEV = f"FROM devices WHERE {_window_sql('created_date')}"
+_NIGHT_OTP = f"FROM otp_failures WHERE {_window_sql('updated_date')}"
+_NIGHT_ACC = f"FROM accounts WHERE {_window_sql('updated_date')}"
+_NIGHT_DON = f"FROM donations WHERE {_window_sql('updated_date')}"
+_NIGHT_AGE = f"FROM agencies WHERE {_window_sql('updated_date')}"
+
+IDENTITY_NIGHT_REPORT_SQL = f"""
+SELECT 'devices' AS table_name, 'loaded' AS status, count(*) AS row_count, CAST(0 AS BIGINT) AS new_keys,
+       CAST(0 AS BIGINT) AS lost_rows {_NIGHT_DEV}
+UNION ALL
+SELECT 'logins', 'loaded', count(*), count(DISTINCT user_id),
+       {_lost_sql([(clean_sql('ip_address'), 'login_id'), (clean_sql('session_id'), 'login_id')], 'user_id')} {_NIGHT_LOG}
+UNION ALL
+SELECT 'otp_failures', 'loaded', count(*), count(DISTINCT user_id),
+       {_lost_sql([(clean_sql('destination'), 'id'), (clean_sql('ip_address'), clean_sql('purpose'))], 'user_id')} {_NIGHT_OTP}
+UNION ALL
+SELECT 'registrations', 'loaded', count(*), count(DISTINCT user_id),
+       {_lost_sql([(clean_sql('full_name'), 'id'), (clean_sql('email'), 'id'), (clean_sql('phone_number'), 'id'),
+                   (clean_sql('id_number'), 'user_id'), ('birth_date', 'id')], 'user_id')} {_NIGHT_REG}
+UNION ALL
+SELECT 'user_settings', 'skipped', 0, 0, 0
+"""
+
+ACCOUNT_NIGHT_REPORT_SQL = f"""
+SELECT 'accounts' AS table_name, 'loaded' AS status, count(*) AS row_count, count(DISTINCT user_id) AS new_keys,
+       {_lost_sql([(clean_sql('account_number'), 'account_id'), (clean_sql('holder_name'), 'account_id')], 'user_id')}
+       AS lost_rows {_NIGHT_ACC}
+UNION ALL
+SELECT 'agencies', 'loaded', count(*), count(DISTINCT agency_id),
+       {_lost_sql([(clean_sql('bank_account'), 'agency_id'), (clean_sql('contact_email'), clean_sql('agency_name'))], 'agency_id')}
+       {_NIGHT_AGE}
+UNION ALL
+SELECT 'donations', 'loaded', count(*), count(DISTINCT account_id),
+       {_lost_sql([(clean_sql('donor_name'), 'trx_id')], 'account_id')} {_NIGHT_DON}
+UNION ALL
+SELECT 'push_settings', 'failed', 0, 0, 0
+"""

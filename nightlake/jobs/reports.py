@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nightlake.functions import text
-from nightlake.jobs.common import NIGHTLY_RUN, Workspace, month_runs
+from nightlake.jobs.common import BREAK_RE2, NIGHTLY_RUN, Workspace, clean_sql, month_runs
 from nightlake.operators import clean, conform, incremental, pii
 from nightlake.plans.ingest import Run
-from nightlake.sources.schemas import SOURCE_TABLES, USER_KEYED_TABLES
+from nightlake.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES, USER_KEYED_TABLES
 
 
 def _union(parts: list[DataFrame], spark: SparkSession, schema: str) -> DataFrame:
@@ -354,3 +354,186 @@ def dictionary_validation(spark: SparkSession, source_dir: str) -> DataFrame:
             table_findings,
         ],
     ).distinct()
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the reports return.
+
+_SOURCES_CTE = """
+src AS (
+  SELECT 'registrations' AS table_name, updated_datetime AS ts, coalesce(id <> 7934, false) AS kept FROM registrations
+  UNION ALL SELECT 'logins', update_date, true FROM logins
+  UNION ALL SELECT 'devices', created_date, true FROM devices
+  UNION ALL SELECT 'otp_failures', updated_date, true FROM otp_failures
+  UNION ALL SELECT 'accounts', updated_date, true FROM accounts
+  UNION ALL SELECT 'donations', updated_date, true FROM donations
+  UNION ALL SELECT 'agencies', updated_date, true FROM agencies
+),
+tables(table_name) AS (VALUES ('registrations'), ('logins'), ('devices'), ('otp_failures'), ('accounts'),
+  ('donations'), ('agencies'))
+"""
+
+MONTH_DAILY_VOLUME_SQL = f"""
+WITH {_SOURCES_CTE},
+r AS (SELECT CAST(d AS DATE) AS run_day FROM range(DATE '2026-02-01', DATE '2026-03-04', INTERVAL 1 DAY) t(d)),
+per_day AS (SELECT table_name, CAST(ts AS DATE) AS d, count(*) AS n FROM src WHERE kept AND ts IS NOT NULL GROUP BY ALL)
+SELECT t.table_name, r.run_day,
+       CAST((SELECT coalesce(sum(p.n), 0) FROM per_day p
+             WHERE p.table_name = t.table_name AND p.d IN (r.run_day - 1, r.run_day)) AS BIGINT) AS row_count
+FROM tables t, r
+"""
+
+CONSECUTIVE_RUN_OVERLAP_SQL = f"""
+WITH {_SOURCES_CTE}
+SELECT t.table_name,
+  (SELECT count(*) FROM src s WHERE s.table_name = t.table_name AND s.kept
+     AND s.ts >= TIMESTAMP '2026-02-14' AND s.ts < TIMESTAMP '2026-02-16') AS first_rows,
+  (SELECT count(*) FROM src s WHERE s.table_name = t.table_name AND s.kept
+     AND s.ts >= TIMESTAMP '2026-02-15' AND s.ts < TIMESTAMP '2026-02-17') AS second_rows,
+  (SELECT count(*) FROM src s WHERE s.table_name = t.table_name AND s.kept
+     AND s.ts >= TIMESTAMP '2026-02-15' AND s.ts < TIMESTAMP '2026-02-16') AS both_rows
+FROM tables t
+"""
+
+_NIGHT = "ts >= TIMESTAMP '2026-02-14' AND ts < TIMESTAMP '2026-02-16'"
+
+NIGHTLY_KEY_SPREAD_SQL = f"""
+WITH w AS (
+  SELECT 'registrations' AS table_name, 'user_id' AS key_column, user_id AS k, updated_datetime AS ts
+  FROM registrations WHERE coalesce(id <> 7934, false)
+  UNION ALL SELECT 'logins', 'user_id', user_id, update_date FROM logins
+  UNION ALL SELECT 'otp_failures', 'user_id', user_id, updated_date FROM otp_failures
+  UNION ALL SELECT 'accounts', 'user_id', user_id, updated_date FROM accounts
+  UNION ALL SELECT 'donations', 'account_id', account_id, updated_date FROM donations
+  UNION ALL SELECT 'agencies', 'agency_id', agency_id, updated_date FROM agencies
+),
+t(table_name, key_column) AS (VALUES ('registrations', 'user_id'), ('logins', 'user_id'), ('otp_failures', 'user_id'),
+  ('accounts', 'user_id'), ('donations', 'account_id'), ('agencies', 'agency_id')),
+per_key AS (SELECT table_name, k, count(*) AS n FROM w WHERE {_NIGHT} GROUP BY ALL)
+SELECT t.table_name, t.key_column,
+  CAST((SELECT coalesce(sum(n), 0) FROM per_key p WHERE p.table_name = t.table_name) AS BIGINT) AS row_count,
+  (SELECT count(k) FROM per_key p WHERE p.table_name = t.table_name) AS key_count,
+  CAST((SELECT coalesce(sum(n), 0) FROM per_key p WHERE p.table_name = t.table_name AND k IS NULL) AS BIGINT) AS null_key_rows,
+  CAST((SELECT coalesce(max(n), 0) FROM per_key p WHERE p.table_name = t.table_name AND k IS NOT NULL) AS BIGINT)
+    AS top_key_rows
+FROM t
+"""
+
+_COVERED = "ts >= TIMESTAMP '2026-01-31' AND ts < TIMESTAMP '2026-03-04'"
+
+MONTH_UNLOADED_ROWS_SQL = f"""
+WITH {_SOURCES_CTE}
+SELECT t.table_name,
+  count(s.table_name) FILTER (WHERE {_COVERED} AND kept) AS loaded_rows,
+  count(s.table_name) FILTER (WHERE ts IS NULL) AS null_change_rows,
+  count(s.table_name) FILTER (WHERE {_COVERED} AND NOT kept) AS excluded_rows,
+  count(s.table_name) FILTER (WHERE ts < TIMESTAMP '2026-01-31' OR ts >= TIMESTAMP '2026-03-04') AS outside_rows
+FROM tables t LEFT JOIN src s ON s.table_name = t.table_name
+GROUP BY t.table_name
+"""
+
+MONTH_LOAD_MULTIPLICITY_SQL = f"""
+WITH {_SOURCES_CTE}
+SELECT table_name, CAST(times AS INTEGER) AS times, count(*) AS row_count
+FROM (
+  SELECT table_name,
+    CASE WHEN {_COVERED} AND kept THEN
+      (CASE WHEN CAST(ts AS DATE) BETWEEN DATE '2026-02-01' AND DATE '2026-03-03' THEN 1 ELSE 0 END) +
+      (CASE WHEN CAST(ts AS DATE) + 1 BETWEEN DATE '2026-02-01' AND DATE '2026-03-03' THEN 1 ELSE 0 END)
+    ELSE 0 END AS times
+  FROM src
+)
+GROUP BY ALL
+"""
+
+
+def _string_columns(table: str) -> list[str]:
+    depth, name, cols = 0, "", []
+    for part in SOURCE_SCHEMAS[table].split(", "):
+        name = part.split(" ")[0] if depth == 0 else name
+        if depth == 0 and part.split(" ", 1)[1] == "string":
+            cols.append(name)
+        depth += part.count("<") - part.count(">")
+    return cols
+
+
+_EDGE_RE2 = r"[\t\n\x0B\f\r \x1C-\x1F\x85\xA0\x{2028}\x{2029}]"
+
+TEXT_QUALITY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name,
+  count(*) FILTER (WHERE {c} IS NULL) AS null_cells,
+  count(*) FILTER (WHERE {c} IS NOT NULL AND {clean_sql(c)} IS NULL) AS blanked_cells,
+  count(*) FILTER (WHERE regexp_matches({c}, '{BREAK_RE2}')) AS multiline_cells,
+  count(*) FILTER (WHERE {clean_sql(c)} IS NOT NULL
+    AND lower(regexp_replace({c}, '^{_EDGE_RE2}+|{_EDGE_RE2}+$', '', 'g')) IN ('none', 'nan', 'nat')) AS lookalike_cells
+FROM {t}"""
+    for t in SOURCE_TABLES
+    for c in _string_columns(t)
+)
+
+_PII = {
+    "registrations": ("user_id", [("full_name", "id"), ("email", "id"), ("phone_number", "id"),
+                                  ("id_number", "user_id"), ("birth_date", "id")], "updated_datetime", "AND id <> 7934"),
+    "logins": ("user_id", [("ip_address", "login_id"), ("session_id", "login_id")], "update_date", ""),
+    "otp_failures": ("user_id", [("destination", "id"), ("ip_address", "purpose")], "updated_date", ""),
+    "accounts": ("user_id", [("account_number", "account_id"), ("holder_name", "account_id")], "updated_date", ""),
+    "donations": ("account_id", [("donor_name", "trx_id")], "updated_date", ""),
+    "agencies": ("agency_id", [("bank_account", "agency_id"), ("contact_email", "agency_name")], "updated_date", ""),
+}
+
+
+def _cleaned(table: str, col: str) -> str:
+    return clean_sql(col) if col in _string_columns(table) else col
+
+
+PII_LOSS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{v}' AS column_name, '{key}' AS key_column, '{aad}' AS aad_column,
+  count(*) FILTER (WHERE {_cleaned(t, v)} IS NOT NULL AND ({key} IS NULL OR {_cleaned(t, aad)} IS NULL)) AS lost_rows,
+  count(*) FILTER (WHERE {_cleaned(t, v)} IS NULL) AS null_values
+FROM {t} WHERE {date_col} >= TIMESTAMP '2026-02-14' AND {date_col} < TIMESTAMP '2026-02-16' {extra}"""
+    for t, (key, pairs, date_col, extra) in _PII.items()
+    for v, aad in pairs
+)
+
+DICTIONARY_FINDINGS_SQL = """
+WITH d AS (SELECT DISTINCT table_name, ordinal, column_name, data_type, pii, encrypted_key FROM column_dictionary),
+seen AS (
+  SELECT DISTINCT table_name, column_name, CASE
+    WHEN column_name = 'logo_web' THEN 'STRING'
+    WHEN column_name IN ('bni_trx_id_va', 'va_trx_id') THEN 'NUMERIC'
+    WHEN data_type IN ('int8', 'int4', 'int2', 'bigserial') THEN 'INT64'
+    WHEN data_type = 'bytea' THEN 'STRING'
+    WHEN data_type IN ('varchar', 'text', 'bpchar', 'jsonb', 'json', 'uuid', 'UUID', '_text') THEN 'STRING'
+    WHEN data_type IN ('float8', 'float4', 'numeric') THEN 'FLOAT64'
+    WHEN data_type IN ('timestamptz', 'timestamp') THEN 'TIMESTAMP'
+    ELSE upper(data_type) END AS lake_type
+  FROM source_catalog WHERE column_name NOT IN ('log_data', 'call_to_action')
+),
+pii AS (SELECT *, first(encrypted_key ORDER BY ordinal) OVER (PARTITION BY table_name) AS first_key
+        FROM d WHERE pii = 'TRUE'),
+cfg AS (SELECT DISTINCT table_name, lower(trim(encryption)) = 'true' AS enc FROM ingest_config
+        WHERE status IS NULL OR lower(trim(status)) <> 'off')
+SELECT DISTINCT * FROM (
+  SELECT table_name, 'pii_flag_not_exact' AS kind, column_name FROM d
+   WHERE pii IS DISTINCT FROM 'TRUE' AND upper(regexp_replace(pii, '\\s', '', 'g')) = 'TRUE'
+  UNION ALL
+  SELECT table_name, 'key_ignored', column_name FROM pii
+   WHERE encrypted_key IS NOT NULL AND encrypted_key IS DISTINCT FROM first_key
+  UNION ALL
+  SELECT c.table_name, 'not_in_dictionary', c.column_name FROM source_catalog c
+   WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.table_name = c.table_name AND d.column_name = c.column_name)
+  UNION ALL
+  SELECT d.table_name, 'not_in_catalog', d.column_name FROM d
+   WHERE d.column_name <> 'row_loaded_ts'
+     AND NOT EXISTS (SELECT 1 FROM seen s WHERE s.table_name = d.table_name AND s.column_name = d.column_name)
+  UNION ALL
+  SELECT d.table_name, 'type_differs', d.column_name FROM d JOIN seen s
+    ON s.table_name = d.table_name AND s.column_name = d.column_name
+   WHERE d.data_type IS DISTINCT FROM s.lake_type
+  UNION ALL
+  SELECT table_name, 'no_dictionary', NULL FROM cfg WHERE table_name NOT IN (SELECT table_name FROM d)
+  UNION ALL
+  SELECT table_name, 'flag_mismatch', NULL FROM cfg
+   WHERE enc <> (table_name IN (SELECT table_name FROM d WHERE pii = 'TRUE'))
+)
+"""
