@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # One line break: CRLF, or any single separator that Python's str.splitlines knows.
 LINE_BREAK = r"(?:\r\n|[\n\r\x0B\f\x1C\x1D\x1E\x85\u2028\u2029])"
 
+# The single-character line breaks of LINE_BREAK, for a regex-free presence test.
+BREAK_CHARS = "\n\r\x0b\x0c\x1c\x1d\x1e\x85\u2028\u2029"
+
 # Whole-cell text sentinels a missing value was rendered as; they load as NULL.
 SENTINELS = ("None", "NaT", "nan", "")
 
@@ -15,17 +18,22 @@ SENTINELS = ("None", "NaT", "nan", "")
 LOOKALIKES = ("none", "nan", "nat")
 
 # Characters trimmed from both ends before comparing with the look-alike spellings.
-EDGE_SPACE_CLASS = r"[\t\n\x0B\f\r \x1C-\x1F\x85\xA0\u2028\u2029]"
-_EDGE_SPACE = f"^{EDGE_SPACE_CLASS}+|{EDGE_SPACE_CLASS}+$"
+EDGE_SPACE_CHARS = "\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u2028\u2029"
+
+
+def has_line_break(c: Column) -> Column:
+    """True when the cell holds a line break; a character map, no regular expression."""
+    return F.length(F.translate(c, BREAK_CHARS, "")) < F.length(c)
 
 
 def flatten_lines(c: Column) -> Column:
     """Join the lines of a cell with one space, as joining str.splitlines() would.
 
-    One trailing break is dropped first; every other break becomes a single space.
+    One trailing break is dropped first; every other break becomes a single space.  Cells
+    without a break (most of them) skip the regular expressions.
     """
     without_last = F.regexp_replace(c, LINE_BREAK + r"\z", "")
-    return F.regexp_replace(without_last, LINE_BREAK, " ")
+    return F.when(has_line_break(c), F.regexp_replace(without_last, LINE_BREAK, " ")).otherwise(c)
 
 
 def scrub_sentinels(c: Column) -> Column:
@@ -38,10 +46,6 @@ def clean_text(c: Column) -> Column:
     return scrub_sentinels(flatten_lines(c))
 
 
-def has_line_break(c: Column) -> Column:
-    return c.rlike(LINE_BREAK)
-
-
 def is_lookalike(c: Column) -> Column:
     """Text that trims and lower-cases to a sentinel word (e.g. ' None', 'NaN')."""
-    return F.lower(F.regexp_replace(c, _EDGE_SPACE, "")).isin(*LOOKALIKES)
+    return F.lower(F.btrim(c, F.lit(EDGE_SPACE_CHARS))).isin(*LOOKALIKES)

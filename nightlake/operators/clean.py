@@ -33,5 +33,9 @@ def scrub_sentinels(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
 
 
 def clean_text(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """The load's cleaning: flatten lines, then blank sentinels.  Idempotent."""
-    return _apply(df, text.clean_text, cols)
+    """The load's cleaning: flatten lines, then blank sentinels.  Idempotent.
+
+    Two projections: the sentinel test reads the flattened value twice, and keeping it in
+    its own projection lets the optimizer compute it once per cell.
+    """
+    return scrub_sentinels(flatten_lines(df, cols), cols)

@@ -104,24 +104,41 @@ def resolve_lake_schema(dictionary: DataFrame, catalog: DataFrame) -> DataFrame:
 def lake_columns(dictionary: DataFrame, catalog: DataFrame, table_name: str) -> list[LakeColumn]:
     """The resolved lake columns of one table, in order (empty when it has no dictionary).
 
-    Control tables are fixed-size metadata, so the few rows of one table are collected to
-    build the load's projection.
+    Control tables are fixed-size metadata (one row per column), so one table's rows are
+    collected and resolved on the driver with the same rules as :func:`resolve_lake_schema`.
     """
-    resolved = resolve_lake_schema(
-        dictionary.where(F.col("table_name") == table_name),
-        catalog.where(F.col("table_name") == table_name),
+    dict_rows = (
+        dictionary.where(F.col("table_name") == table_name)
+        .select("ordinal", "column_name", "data_type", "pii", "encrypted_key", "supported_key")
+        .distinct()
+        .collect()
     )
-    out = []
-    for r in resolved.orderBy("ordinal").collect():
-        if r["plain_type"] is None:
-            raise ValueError(f"{table_name}.{r['column_name']}: type {r['data_type']!r} has no lake type")
+    if not dict_rows:
+        return []
+    cat_types = {
+        r["column_name"]: r["data_type"]
+        for r in catalog.where(F.col("table_name") == table_name).select("column_name", "data_type").distinct().collect()
+        if r["column_name"] not in lt.HIDDEN_CATALOG_COLUMNS
+    }
+    others = sorted((r for r in dict_rows if r["column_name"] != LOAD_STAMP), key=lambda r: r["ordinal"])
+    out = [LakeColumn(table_name, 1, LOAD_STAMP, T.TimestampType(), False, None, None)]
+    for i, r in enumerate(others, start=2):
+        name = r["column_name"]
+        if name in lt.NAME_OVERRIDES:
+            lake = lt.NAME_OVERRIDES[name]
+        elif name in cat_types:
+            lake = lt.lake_type_of_source(name, cat_types[name])
+        else:
+            lake = r["data_type"]
+        if lake not in lt.LAKE_TO_SPARK:
+            raise ValueError(f"{table_name}.{name}: type {lake!r} has no lake type")
         out.append(
             LakeColumn(
-                table_name=r["table_name"],
-                ordinal=r["ordinal"],
-                column_name=r["column_name"],
-                plain_type=lt.parse_type(r["plain_type"]),
-                pii=bool(r["pii"]),
+                table_name=table_name,
+                ordinal=i,
+                column_name=name,
+                plain_type=lt.spark_type(lake),
+                pii=r["pii"] == "TRUE",
                 encrypted_key=r["encrypted_key"],
                 supported_key=r["supported_key"],
             )

@@ -36,6 +36,11 @@ KEY_SCHEMA = T.StructType(
         T.StructField(BATCH_ID, T.StringType()),
     ]
 )
+# Row groups of staged batches: small enough that reading a staged batch back splits into
+# several tasks even when the batch came from few input splits; the encryption step that
+# reads it is the CPU-heavy part of a load.
+STAGING_ROW_GROUP_BYTES = 8 * 1024 * 1024
+
 LEDGER_SCHEMA = T.StructType(
     [
         T.StructField(BATCH_ID, T.StringType()),
@@ -144,7 +149,7 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     Later steps read the same rows even if the source changes in between, and random or
     clock-dependent expressions are evaluated exactly once.
     """
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("parquet.block.size", STAGING_ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
