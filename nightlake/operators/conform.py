@@ -40,11 +40,12 @@ class LakeColumn:
 def source_catalog_query(catalog: DataFrame) -> DataFrame:
     """Catalog rows as the load's catalog query returns them: lake type names, hidden columns left out."""
     visible = catalog.where(~F.col("column_name").isin(*lt.HIDDEN_CATALOG_COLUMNS))
+    description = F.col("description") if "description" in catalog.columns else F.lit(None).cast("string")
     return visible.select(
         "table_name",
         "column_name",
         lt.lake_type_expr(F.col("column_name"), F.col("data_type")).alias("data_type"),
-        "description",
+        description.alias("description"),
     ).distinct()
 
 
