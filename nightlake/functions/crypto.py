@@ -55,3 +55,61 @@ def decrypt(ciphertext: Column, keyset: Column, aad: Column, strict: bool = Fals
     plain = fn(ciphertext, keyset, F.lit(MODE), F.lit(PADDING), aad.cast("string"))
     guarded = F.when(keyset.isNotNull() & aad.isNotNull(), plain)
     return guarded.cast("string")
+
+
+# ---------------------------------------------------------------------------------------
+# The warehouse's AEAD format (Tink, AES-GCM): a serialized protobuf keyset and ciphertext
+# that starts with an output prefix (0x01 and the 4-byte big-endian key id) followed by the
+# same nonce || ciphertext || tag layout Spark produces.
+
+# Type URL of an AES-GCM key in a Tink keyset.
+WAREHOUSE_KEY_TYPE_URL = "type.googleapis.com/google.crypto.tink.AesGcmKey"
+# Output prefix marker of a Tink-prefixed ciphertext.
+WAREHOUSE_PREFIX = "01"
+
+
+def warehouse_key_id(keyset: Column) -> Column:
+    """A stable 32-bit key id per key, with the top nibble set so its varint has five bytes."""
+    raw = F.conv(F.substring(F.sha2(keyset, 256), 1, 8), 16, 10).cast("bigint")
+    return raw.bitwiseOR(F.lit(1 << 28))
+
+
+def _varint5_hex(value: Column) -> Column:
+    parts = []
+    for shift in range(0, 35, 7):
+        byte = F.shiftright(value, shift).bitwiseAND(F.lit(0x7F))
+        if shift < 28:
+            byte = byte.bitwiseOR(F.lit(0x80))
+        parts.append(F.lpad(F.hex(byte), 2, "0"))
+    return F.concat(*parts)
+
+
+def _field(tag: int, payload_hex_len: int) -> str:
+    return f"{tag:02X}{payload_hex_len:02X}"
+
+
+def warehouse_keyset(keyset: Column) -> Column:
+    """The 32-byte key as a serialized one-key Tink keyset (AES-GCM, enabled, Tink prefix)."""
+    url = WAREHOUSE_KEY_TYPE_URL.encode().hex().upper()
+    aes_key = _field(0x1A, 32)  # AesGcmKey.key_value, 32 bytes follow
+    key_data_len = 2 + len(WAREHOUSE_KEY_TYPE_URL) + 2 + 34 + 2
+    key_len = 2 + key_data_len + 2 + 6 + 2
+    kid = _varint5_hex(warehouse_key_id(keyset))
+    hex_text = F.concat(
+        F.lit("08"), kid,                                  # Keyset.primary_key_id
+        F.lit(_field(0x12, key_len)),                      # Keyset.key
+        F.lit(_field(0x0A, key_data_len)),                 # Key.key_data
+        F.lit(_field(0x0A, len(WAREHOUSE_KEY_TYPE_URL)) + url),  # KeyData.type_url
+        F.lit(_field(0x12, 34) + aes_key), F.hex(keyset),  # KeyData.value = AesGcmKey
+        F.lit("1802"),                                     # KeyData.key_material_type SYMMETRIC
+        F.lit("1001"),                                     # Key.status ENABLED
+        F.lit("18"), kid,                                  # Key.key_id
+        F.lit("2001"),                                     # Key.output_prefix_type TINK
+    )
+    return F.when(keyset.isNotNull(), F.unhex(hex_text))
+
+
+def warehouse_ciphertext(ciphertext: Column, keyset: Column) -> Column:
+    """Spark GCM ciphertext with the warehouse's output prefix for the key it was made with."""
+    prefix = F.concat(F.lit(WAREHOUSE_PREFIX), F.lpad(F.hex(warehouse_key_id(keyset)), 8, "0"))
+    return F.when(ciphertext.isNotNull() & keyset.isNotNull(), F.concat(F.unhex(prefix), ciphertext))
