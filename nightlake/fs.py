@@ -38,3 +38,11 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes stored under a path (a file or a folder)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return 0
+    return int(fs.getContentSummary(hpath).getLength())

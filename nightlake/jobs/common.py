@@ -48,6 +48,7 @@ class Workspace:
     def __post_init__(self):
         session.configure(self.spark)
         self.source = ParquetSource(self.spark, self.source_dir)
+        self._specs: list[TableSpec] | None = None
 
     def table(self, name: str) -> DataFrame:
         return self.source(name)
@@ -65,7 +66,12 @@ class Workspace:
         return self.source("ingest_config")
 
     def specs(self, db_name: str | None = None, config: DataFrame | None = None) -> list[TableSpec]:
-        return table_specs(config if config is not None else self.config, db_name, KNOWN_BAD_KEYS)
+        """Enabled tables of the config (read once per workspace unless another config is given)."""
+        if config is not None:
+            return table_specs(config, db_name, KNOWN_BAD_KEYS)
+        if self._specs is None:
+            self._specs = table_specs(self.config, None, KNOWN_BAD_KEYS)
+        return [s for s in self._specs if db_name is None or s.db_name == db_name]
 
     def spec(self, table: str, config: DataFrame | None = None) -> TableSpec:
         for s in self.specs(config=config):

@@ -37,6 +37,12 @@ from nightlake.sinks.lake import BATCH_ID, LOAD_DATE, LakeLayout
 # A backfill's runs table is broadcast; this bounds it (about 270 years of daily runs).
 MAX_RUNS_PER_PASS = 100_000
 
+# Stored source bytes per task below which a load spreads its window rows over more tasks:
+# cleaning and encryption are CPU work per row, and a source stored in few, unsplittable
+# files (one row group each) would otherwise run them in a single task.  Large tables are
+# stored in many splits and are never repartitioned.
+SPREAD_BYTES_PER_TASK = 1024 * 1024
+
 
 class LoadRejected(ValueError):
     """The table's configuration forbids the load; raised before anything is written."""
@@ -162,6 +168,17 @@ class TableLoad:
         rows = raw.where(incremental.between_wall_clock(raw, self.spec.date_col, first, last))
         if self.spec.exclude:
             rows = incremental.exclude_keys(rows, *self.spec.exclude)
+        return self._spread(rows)
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Repartition only when the source arrives in fewer splits than its size warrants."""
+        size_of = getattr(self.source, "size_bytes", None)
+        if size_of is None:
+            return rows
+        cores = self.spark.sparkContext.defaultParallelism
+        wanted = min(cores, size_of(self.spec.table_name) // SPREAD_BYTES_PER_TASK)
+        if wanted > 1 and rows.rdd.getNumPartitions() < wanted:
+            return rows.repartition(int(wanted))
         return rows
 
     def _stamp(self, rows: DataFrame) -> DataFrame:
@@ -323,23 +340,35 @@ def backfill(spark, source, spec, dictionary, catalog, runs: Sequence[Run], layo
     return probe, result
 
 
-def ingest_all(spark, source, specs: Sequence[TableSpec], dictionary, catalog, runs: Sequence[Run], layout):
+def ingest_all(
+    spark,
+    source,
+    specs: Sequence[TableSpec],
+    dictionary,
+    catalog,
+    runs: Sequence[Run],
+    layout,
+    parallel_tables: int = 4,
+):
     """Load every given table for the runs, each independently; one report row per table.
 
-    A table's failure (including a rejected configuration) is reported and does not stop
-    the others.  Plain tables without a dictionary are skipped.
+    Tables load concurrently (Spark runs jobs submitted from several driver threads side by
+    side), so small tables do not wait behind large ones.  A table's failure (including a
+    rejected configuration) is reported and does not stop the others.  Plain tables without
+    a dictionary are skipped.
     """
-    results = []
-    for spec in specs:
+    from concurrent.futures import ThreadPoolExecutor
+
+    def load_one(spec: TableSpec) -> LoadResult:
         try:
             if len(runs) == 1:
-                load = TableLoad(spark, source, spec, dictionary, catalog, runs, layout)
-                results.append(load.run())
-            else:
-                results.append(backfill(spark, source, spec, dictionary, catalog, runs, layout)[1])
+                return TableLoad(spark, source, spec, dictionary, catalog, runs, layout).run()
+            return backfill(spark, source, spec, dictionary, catalog, runs, layout)[1]
         except Exception as exc:  # reported per table, by design
-            results.append(LoadResult(spec.table_name, "failed", error=f"{type(exc).__name__}: {exc}"))
-    return results
+            return LoadResult(spec.table_name, "failed", error=f"{type(exc).__name__}: {exc}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        return list(pool.map(load_one, specs))
 
 
 def resume_from_staging(load: TableLoad, staging_path: str) -> LoadResult:

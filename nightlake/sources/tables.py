@@ -31,6 +31,12 @@ class ParquetSource:
 
     __call__ = read
 
+    def size_bytes(self, table: str) -> int:
+        """Stored bytes of a table, used to judge whether its scan is split finely enough."""
+        from nightlake import fs
+
+        return fs.size_bytes(self.spark, self.path(table))
+
 
 @dataclass
 class JdbcSource:
