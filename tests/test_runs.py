@@ -108,3 +108,40 @@ def test_month_reports_obey_their_laws(spark, sf001):
     for table, r in unloaded.items():
         total = spark.read.parquet(f"{sf001}/{table}.parquet").count()
         assert r.loaded_rows + r.null_change_rows + r.excluded_rows + r.outside_rows == total
+
+
+def test_stream_with_several_micro_batches(spark, tiny, tmp_path):
+    # The small logins table split into three files, so the stream sees three micro-batches.
+    logins = spark.read.parquet(f"{tiny}/logins.parquet")
+    folder = str(tmp_path / "arrivals")
+    for i in range(3):
+        part = logins.where(F.pmod(F.col("login_id"), F.lit(3)) == i)
+        part.coalesce(1).write.parquet(f"{folder}/part{i}")
+        for f in (tmp_path / "arrivals" / f"part{i}").glob("*.parquet"):
+            f.rename(tmp_path / "arrivals" / f"logins.parquet.{i}")
+    ws = Workspace(spark, tiny)
+    stream = stream_source(spark, folder, "logins")
+    query, load = start_stream_load(spark, stream, ws.source, ws.spec("logins"), ws.dictionary, ws.catalog,
+                                    ws.layout("test-stream-batches"))
+    query.awaitTermination()
+    lake_rows = load.lake_table().cache()
+    assert lake_rows.count() == logins.count()
+    assert lake_rows.select("row_loaded_ts").distinct().count() == 3
+    keys = load.keys()
+    assert keys.count() == keys.select("key_id").distinct().count() == \
+        lake_rows.where(F.col("user_id").isNotNull()).select("user_id", "row_loaded_ts").distinct().count()
+
+
+def test_decrypt_recovers_cleaned_conformed_plaintext(spark, odd):
+    ws = Workspace(spark, odd)
+    load = TableLoad(spark, ws.source, ws.spec("otp_failures"), ws.dictionary, ws.catalog,
+                     [loads.NIGHTLY_RUN], ws.layout("test-roundtrip"))
+    load.run()
+    plain = protect.decrypt_lake(load, load.appended()).drop("load_date")
+    expected = load.prepared().drop("batch_id")
+    for col, aad in load.plan.columns:
+        lost = F.col(load.plan.key_column).isNull() | F.col(aad).isNull()
+        expected = expected.withColumn(col, F.when(~lost, F.col(col)))
+    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(
+        map(tuple, expected.select(*plain.columns).collect()), key=repr
+    )
