@@ -206,7 +206,8 @@ class TableLoad:
 
     def _finish_frame(self, df: DataFrame) -> DataFrame:
         """Project to the lake columns, fitted to the existing table when there is one."""
-        target = lake.lake_schema(self.spark, self.lake_path)
+        target = self._target if getattr(self, "_target", None) is not None else lake.lake_schema(self.spark, self.lake_path)
+        self._target = target
         if target is None:
             target = T.StructType([T.StructField(c.column_name, c.lake_type) for c in self.columns])
         target = T.StructType(list(target.fields) + [T.StructField(BATCH_ID, T.StringType())])
@@ -222,12 +223,12 @@ class TableLoad:
                 fs.remove_own(self.spark, path)
             raise
 
-    def stage_batch(self, batch: DataFrame) -> DataFrame:
-        """Freeze the plaintext batch in a staging folder unique to this load."""
+    def stage_batch(self, batch: DataFrame, by_run: bool = False) -> DataFrame:
+        """Freeze the plaintext batch in a staging folder unique to this load (per run with ``by_run``)."""
         tag = self.batch_ids[0] if len(self.runs) == 1 else f"{self.batch_ids[0]}-{self.batch_ids[-1]}"
         self.staging_path = self.layout.staging_path(self.spec.lake_name, tag)
         try:
-            return lake.stage(batch, self.staging_path)
+            return lake.stage(batch, self.staging_path, [BATCH_ID] if by_run else ())
         except Exception:
             fs.remove_own(self.spark, self.staging_path)
             self.staging_path = None
@@ -244,13 +245,18 @@ class TableLoad:
         added = int(obs.get.get("n", 0) or 0)
         return added, known + added
 
-    def append(self, batch: DataFrame, key_rows: int | None = None) -> tuple[int, int]:
-        """Encrypt (when the table has personal data) and append; returns (rows, lost rows)."""
+    def append(
+        self, batch: DataFrame, key_rows: int | None = None, batch_ids: Sequence[str] | None = None
+    ) -> tuple[int, int]:
+        """Encrypt (when the table has personal data) and append; returns (rows, lost rows).
+
+        ``batch_ids`` narrows the keys read to the batches being appended.
+        """
         obs = Observation("append")
         if self.plan is None:
             out = batch.observe(obs, F.count(F.lit(1)).alias("rows"), F.lit(0).alias("lost"))
         else:
-            keys = lake.read_keys(self.spark, self.key_path, self.batch_ids)
+            keys = lake.read_keys(self.spark, self.key_path, batch_ids or self.batch_ids)
             if keys is None:
                 keys = self.spark.createDataFrame([], lake.KEY_SCHEMA)
             keyed = pii.key_lookup(batch, keys, self.plan.key_column, key_rows)
@@ -271,8 +277,13 @@ class TableLoad:
 
     # ------------------------------------------------------------------ whole load
 
-    def run(self, record: bool = False) -> LoadResult:
-        """Run every step; an empty window writes and creates nothing."""
+    def run(self, record: bool = False, commit_each_run: bool = False) -> LoadResult:
+        """Run every step; an empty window writes and creates nothing.
+
+        With ``commit_each_run`` (several runs), the source is still scanned once, but the
+        staged batch is appended run by run, each run its own committed partition write
+        recorded in the ledger, so a stopped pass resumes at the first unfinished run.
+        """
         name = self.spec.table_name
         if not self.has_dictionary:
             return LoadResult(name, "skipped")
@@ -280,6 +291,8 @@ class TableLoad:
         if rows.isEmpty():
             return LoadResult(name, "loaded", batch_ids=self.batch_ids)
         batch = self.prepared(rows)
+        if commit_each_run and len(self.runs) > 1:
+            return self._run_by_run(batch)
         new_keys = key_rows = 0
         if self.plan is not None:
             batch = self.stage_batch(batch)
@@ -293,6 +306,23 @@ class TableLoad:
             )
         return LoadResult(name, "loaded", row_count, new_keys, lost, self.batch_ids)
 
+    def _run_by_run(self, batch: DataFrame) -> LoadResult:
+        staged = self.stage_batch(batch, by_run=True)
+        new_keys = key_rows = 0
+        if self.plan is not None:
+            new_keys, key_rows = self.store_keys(staged)
+        # Rows per run: one small aggregate (one row per run), so empty runs write nothing.
+        sizes = {r[BATCH_ID]: r["n"] for r in staged.groupBy(BATCH_ID).agg(F.count(F.lit(1)).alias("n")).collect()}
+        total = lost = 0
+        for run in self.runs:
+            if sizes.get(run.batch_id, 0):
+                part = staged.where(F.col(BATCH_ID) == run.batch_id)
+                rows, run_lost = self.append(part, key_rows, [run.batch_id])
+                total, lost = total + rows, lost + run_lost
+            lake.record_batches(self.spark, self.lake_path, [(run.batch_id, incremental.as_utc(run.loaded_at))])
+        self.drop_staging()
+        return LoadResult(self.spec.table_name, "loaded", total, new_keys, lost, self.batch_ids)
+
     def appended(self) -> DataFrame:
         """The rows these runs appended, read back from the lake, with load_date."""
         cols = [f.name for f in self.lake_struct().fields]
@@ -321,11 +351,17 @@ def ingest_table(spark, source, spec, dictionary, catalog, logical_time, loaded_
     return load, load.run()
 
 
-def backfill(spark, source, spec, dictionary, catalog, runs: Sequence[Run], layout, resume: bool = True):
-    """Catch up many nightly runs in one pass; with ``resume``, runs the ledger marks done are skipped.
+def backfill(
+    spark, source, spec, dictionary, catalog, runs: Sequence[Run], layout,
+    resume: bool = True, commit_each_run: bool = True,
+):
+    """Catch up many nightly runs with one scan of the source.
 
-    A run that was partly written (not in the ledger) is recomputed and its partitions
-    replaced, so a restarted backfill ends with the same lake as an uninterrupted one.
+    With ``commit_each_run`` every replayed run is its own partitioned write, recorded in
+    the ledger when it commits; otherwise all runs commit in one write.  With ``resume``,
+    runs the ledger marks done are skipped; a run that was partly written (not in the
+    ledger) is recomputed and its partition replaced, so a restarted backfill ends with the
+    same lake as an uninterrupted one.
     """
     probe = TableLoad(spark, source, spec, dictionary, catalog, runs, layout)
     todo = list(runs)
@@ -335,7 +371,7 @@ def backfill(spark, source, spec, dictionary, catalog, runs: Sequence[Run], layo
     if not todo:
         return probe, LoadResult(spec.table_name, "loaded", batch_ids=probe.batch_ids)
     load = TableLoad(spark, source, spec, dictionary, catalog, todo, layout, probe.columns)
-    result = load.run(record=True)
+    result = load.run(record=True, commit_each_run=commit_each_run)
     result.batch_ids = probe.batch_ids
     return probe, result
 
@@ -349,6 +385,7 @@ def ingest_all(
     runs: Sequence[Run],
     layout,
     parallel_tables: int = 4,
+    commit_each_run: bool = False,
 ):
     """Load every given table for the runs, each independently; one report row per table.
 
@@ -363,7 +400,9 @@ def ingest_all(
         try:
             if len(runs) == 1:
                 return TableLoad(spark, source, spec, dictionary, catalog, runs, layout).run()
-            return backfill(spark, source, spec, dictionary, catalog, runs, layout)[1]
+            return backfill(
+                spark, source, spec, dictionary, catalog, runs, layout, commit_each_run=commit_each_run
+            )[1]
         except Exception as exc:  # reported per table, by design
             return LoadResult(spec.table_name, "failed", error=f"{type(exc).__name__}: {exc}")
 

@@ -9,14 +9,17 @@ Key table ``<key_root>/<name>_keys``: ``key_id, keyset`` partitioned by ``batch_
 load reads only its own keys.  Staging ``<staging_root>/<name>/<batch tag>``: the frozen
 plaintext batch of one encrypted load, removed after the load succeeds.
 
-A run ledger under ``<lake table>/_runs`` records finished batches for resumable backfills
-(folders starting with ``_`` are invisible to readers of the table).
+A run ledger under ``<lake table>/_runs`` (one marker file per finished batch) lets
+backfills resume, and ``<lake table>/_schema.json`` keeps the table's columns; entries
+starting with ``_`` are invisible to readers of the table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
+from contextlib import contextmanager
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -41,13 +44,6 @@ KEY_SCHEMA = T.StructType(
 # reads it is the CPU-heavy part of a load.
 STAGING_ROW_GROUP_BYTES = 8 * 1024 * 1024
 
-LEDGER_SCHEMA = T.StructType(
-    [
-        T.StructField(BATCH_ID, T.StringType()),
-        T.StructField(LOAD_STAMP, T.TimestampType()),
-        T.StructField("finished_at", T.TimestampType()),
-    ]
-)
 
 
 def batch_id_of(loaded_at: dt.datetime) -> str:
@@ -90,21 +86,38 @@ class LakeLayout:
 # ---------------------------------------------------------------- lake tables
 
 
+def schema_path(path: str) -> str:
+    return f"{path}/_schema.json"
+
+
 def lake_schema(spark: SparkSession, path: str) -> T.StructType | None:
-    """Data columns of an existing lake table (partition columns left out), or None."""
+    """Data columns of an existing lake table (partition columns left out), or None.
+
+    Read from the table's schema file, written when the table is created, so no file
+    listing of a large table is needed; tables without one are read once for their schema.
+    """
     if not fs.has_data(spark, path):
         return None
+    text = fs.read_text(spark, schema_path(path))
+    if text is not None:
+        return T.StructType.fromJson(json.loads(text))
     schema = spark.read.parquet(path).schema
     return T.StructType([f for f in schema.fields if f.name not in (LOAD_DATE, BATCH_ID)])
 
 
+def lake_append(df: DataFrame, path: str) -> None:
+    """Create the day-partitioned lake table if missing, then append the batch (see write_lake)."""
+    write_lake(df, path)
+
+
 def write_lake(df: DataFrame, path: str) -> None:
     """Append a batch (with ``row_loaded_ts`` and ``batch_id`` columns) to a lake table.
 
-    The table is created on first write.  Only the batch's own (load_date, batch_id)
-    partitions are replaced, so reruns never double rows.  No shuffle is added: each task
-    writes its rows to the partitions they belong to.
+    The table is created on first write (with its schema file).  Only the batch's own
+    (load_date, batch_id) partitions are replaced, so reruns never double rows.  No shuffle
+    is added: each task writes its rows to the partitions they belong to.
     """
+    created = not fs.exists(df.sparkSession, path)
     out = df.withColumn(LOAD_DATE, F.to_date(F.col(LOAD_STAMP)))
     (
         out.write.mode("overwrite")
@@ -112,6 +125,9 @@ def write_lake(df: DataFrame, path: str) -> None:
         .partitionBy(LOAD_DATE, BATCH_ID)
         .parquet(path)
     )
+    if created or fs.read_text(df.sparkSession, schema_path(path)) is None:
+        data = T.StructType([f for f in df.schema.fields if f.name not in (LOAD_DATE, BATCH_ID)])
+        fs.write_text(df.sparkSession, schema_path(path), data.json())
 
 
 def read_lake(spark: SparkSession, path: str, batch_ids: Sequence[str] | None = None) -> DataFrame:
@@ -143,14 +159,29 @@ def append_keys(keys: DataFrame, path: str) -> None:
 # ---------------------------------------------------------------- staging
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
+def stage(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Freeze a batch: write it once and return a reader of the written rows.
 
     Later steps read the same rows even if the source changes in between, and random or
-    clock-dependent expressions are evaluated exactly once.
+    clock-dependent expressions are evaluated exactly once.  With ``partition_by`` each
+    partition (e.g. one replayed run) can later be read alone by partition pruning.
     """
-    df.write.mode("errorifexists").option("parquet.block.size", STAGING_ROW_GROUP_BYTES).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    writer = df.write.mode("errorifexists").option("parquet.block.size", STAGING_ROW_GROUP_BYTES)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+@contextmanager
+def staging(df: DataFrame, path: str, partition_by: Sequence[str] = ()):
+    """Context manager around :func:`stage`: the staged rows, removed when the block succeeds.
+
+    After a failure the staged rows are kept, so the failed step can be retried from them.
+    """
+    staged = stage(df, path, partition_by)
+    yield staged
+    fs.remove_own(df.sparkSession, path)
 
 
 # ---------------------------------------------------------------- run ledger
@@ -161,16 +192,13 @@ def ledger_path(lake_path: str) -> str:
 
 
 def finished_batches(spark: SparkSession, lake_path: str) -> set[str]:
-    """Batch ids the ledger records as completely written (bounded by the number of runs)."""
-    path = ledger_path(lake_path)
-    if not fs.has_data(spark, path):
-        return set()
-    rows = spark.read.schema(LEDGER_SCHEMA).parquet(path).select(BATCH_ID).distinct().collect()
-    return {r[BATCH_ID] for r in rows}
+    """Batch ids the ledger records as completely written (one marker file per batch)."""
+    return set(fs.list_names(spark, ledger_path(lake_path)))
 
 
 def record_batches(spark: SparkSession, lake_path: str, runs: Sequence[tuple[str, dt.datetime]]) -> None:
-    """Record finished batches (one small row per run)."""
-    now = dt.datetime.now(dt.timezone.utc)
-    rows = [(b, stamp, now) for b, stamp in runs]
-    spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger_path(lake_path))
+    """Record finished batches: a marker file per batch holding its load stamp and finish time."""
+    now = dt.datetime.now(dt.timezone.utc).isoformat()
+    for batch, stamp in runs:
+        record = json.dumps({"batch_id": batch, "row_loaded_ts": stamp.isoformat(), "finished_at": now})
+        fs.write_text(spark, f"{ledger_path(lake_path)}/{batch}", record)
