@@ -238,12 +238,13 @@ class TableLoad:
         """Append keys for the batch's new key ids; returns (new keys, keys of these batches)."""
         existing = lake.read_keys(self.spark, self.key_path, self.batch_ids)
         known = existing.count() if existing is not None else 0
-        obs = Observation("new_keys")
-        fresh = pii.new_keys(staged, self.plan.key_column, existing, extra=[BATCH_ID])
-        fresh = fresh.observe(obs, F.count(F.lit(1)).alias("n"))
-        self._guarded_write(lambda: lake.append_keys(fresh, self.key_path), self.key_path)
-        added = int(obs.get.get("n", 0) or 0)
-        return added, known + added
+        added = []
+
+        def write() -> None:
+            added.append(generate_keys(self.spark, staged, self.plan.key_column, self.key_path, self.batch_ids))
+
+        self._guarded_write(write, self.key_path)
+        return added[0], known + added[0]
 
     def append(
         self, batch: DataFrame, key_rows: int | None = None, batch_ids: Sequence[str] | None = None
@@ -345,6 +346,19 @@ class TableLoad:
         return keys.select("key_id", "keyset")
 
 
+def generate_keys(spark, batch: DataFrame, key_column: str, key_path: str, batch_ids: Sequence[str]) -> int:
+    """Store one fresh key per new key id of a stamped batch, before any ciphertext; returns keys added.
+
+    Key ids already in the key table (for these batches) are not added again, so a retried
+    load adds none.
+    """
+    existing = lake.read_keys(spark, key_path, batch_ids)
+    obs = Observation("generated_keys")
+    fresh = pii.new_keys(batch, key_column, existing, extra=[BATCH_ID]).observe(obs, F.count(F.lit(1)).alias("n"))
+    lake.append_keys(fresh, key_path)
+    return int(obs.get.get("n", 0) or 0)
+
+
 def ingest_table(spark, source, spec, dictionary, catalog, logical_time, loaded_at, layout) -> tuple[TableLoad, LoadResult]:
     """One nightly run of one table."""
     load = TableLoad(spark, source, spec, dictionary, catalog, [Run(logical_time, loaded_at)], layout)

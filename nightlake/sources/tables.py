@@ -78,6 +78,21 @@ class JdbcSource:
         return reader.load()
 
 
+def source_query(spark: SparkSession, source, sql: str, tables=()) -> DataFrame:
+    """Run a SELECT in the source and return its rows.
+
+    A database source runs the statement itself (pushed down over JDBC); for a folder of
+    Parquet tables the named ``tables`` are exposed as temporary views and Spark runs it.
+    """
+    if isinstance(source, JdbcSource):
+        return source.query(sql)
+    if isinstance(source, str):
+        source = ParquetSource(spark, source)
+    for table in tables:
+        source.read(table).createOrReplaceTempView(table)
+    return spark.sql(sql)
+
+
 def source_scan(spark: SparkSession, source, table: str) -> DataFrame:
     """All rows and columns of a source table, as stored, with its declared schema."""
     if isinstance(source, str):
