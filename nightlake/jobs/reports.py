@@ -18,6 +18,7 @@ from nightlake.jobs.common import BREAK_RE2, NIGHTLY_RUN, Workspace, clean_sql,
 from nightlake.operators import clean, conform, incremental, pii
 from nightlake.plans.ingest import Run
 from nightlake.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES, USER_KEYED_TABLES
+from nightlake.sources.tables import spread
 
 
 def _union(parts: list[DataFrame], spark: SparkSession, schema: str) -> DataFrame:
@@ -233,42 +234,45 @@ def load_multiplicity(spark: SparkSession, source_dir: str) -> DataFrame:
 def text_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per source table and string column: NULL, blanked, multi-line and look-alike cells.
 
-    One aggregate pass per table computes all columns' counters, then unpivots them.
+    The string columns are unpivoted into (column_name, value) rows, the four tests run once
+    per value, and a grouped count per column follows (map-side partial counts, one small
+    shuffle of one row per column per task).  Columns without any cell still get a row.
     """
     ws = Workspace(spark, source_dir)
-    parts = []
+    parts, grid = [], []
     for table in SOURCE_TABLES:
         src = ws.table(table)
         cols = clean.string_columns(src)
         if not cols:
             continue
-        aggs = []
-        for c in cols:
-            v = F.col(c)
-            blanked = v.isNotNull() & text.clean_text(v).isNull()
-            aggs += [
-                F.count(F.when(v.isNull(), 1)).alias(f"{c}__null"),
-                F.count(F.when(blanked, 1)).alias(f"{c}__blank"),
-                F.count(F.when(text.has_line_break(v), 1)).alias(f"{c}__multi"),
-                F.count(F.when(v.isNotNull() & ~blanked & text.is_lookalike(v), 1)).alias(f"{c}__look"),
-            ]
-        stats = src.agg(*aggs)
-        rows = F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.col(f"{c}__null").alias("null_cells"),
-                    F.col(f"{c}__blank").alias("blanked_cells"),
-                    F.col(f"{c}__multi").alias("multiline_cells"),
-                    F.col(f"{c}__look").alias("lookalike_cells"),
-                )
-                for c in cols
-            ]
+        grid += [(table, c) for c in cols]
+        strings = spread(src.select(*cols), ws.source.size_bytes(table))
+        cells = strings.unpivot([], cols, "column_name", "v")
+        flags = cells.select(
+            "column_name",
+            F.col("v").isNull().alias("is_null"),
+            text.has_line_break(F.col("v")).alias("multi"),
+            text.is_lookalike(F.col("v")).alias("look"),
+            text.flatten_lines(F.col("v")).alias("flat"),
+        ).select(
+            "column_name", "is_null", "multi", "look",
+            (~F.col("is_null") & F.col("flat").isin(*text.SENTINELS)).alias("blank"),
         )
-        parts.append(stats.select(F.inline(rows)).select(F.lit(table).alias("table_name"), "*"))
-    return _union(
-        parts, spark,
-        "table_name string, column_name string, null_cells bigint, blanked_cells bigint, multiline_cells bigint, lookalike_cells bigint",
+        parts.append(
+            flags.groupBy("column_name").agg(
+                F.count(F.when(F.col("is_null"), 1)).alias("null_cells"),
+                F.count(F.when(F.col("blank"), 1)).alias("blanked_cells"),
+                F.count(F.when(F.col("multi"), 1)).alias("multiline_cells"),
+                F.count(F.when(~F.col("is_null") & ~F.col("blank") & F.col("look"), 1)).alias("lookalike_cells"),
+            ).select(F.lit(table).alias("table_name"), "*")
+        )
+    schema = "table_name string, column_name string, null_cells bigint, blanked_cells bigint, multiline_cells bigint, lookalike_cells bigint"
+    counts = _union(parts, spark, schema)
+    names = spark.createDataFrame(grid, "table_name string, column_name string")
+    return names.join(counts, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("null_cells", "blanked_cells", "multiline_cells", "lookalike_cells")],
     )
 
 

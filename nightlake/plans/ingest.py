@@ -33,15 +33,11 @@ from nightlake.operators.conform import LOAD_STAMP
 from nightlake.plans.config import TableSpec
 from nightlake.sinks import lake
 from nightlake.sinks.lake import BATCH_ID, LOAD_DATE, LakeLayout
+from nightlake.sources.tables import spread
 
 # A backfill's runs table is broadcast; this bounds it (about 270 years of daily runs).
 MAX_RUNS_PER_PASS = 100_000
 
-# Stored source bytes per task below which a load spreads its window rows over more tasks:
-# cleaning and encryption are CPU work per row, and a source stored in few, unsplittable
-# files (one row group each) would otherwise run them in a single task.  Large tables are
-# stored in many splits and are never repartitioned.
-SPREAD_BYTES_PER_TASK = 1024 * 1024
 
 
 class LoadRejected(ValueError):
@@ -171,15 +167,11 @@ class TableLoad:
         return self._spread(rows)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        """Repartition only when the source arrives in fewer splits than its size warrants."""
+        """Spread the window rows when the source arrives in fewer splits than its size warrants."""
         size_of = getattr(self.source, "size_bytes", None)
         if size_of is None:
             return rows
-        cores = self.spark.sparkContext.defaultParallelism
-        wanted = min(cores, size_of(self.spec.table_name) // SPREAD_BYTES_PER_TASK)
-        if wanted > 1 and rows.rdd.getNumPartitions() < wanted:
-            return rows.repartition(int(wanted))
-        return rows
+        return spread(rows, size_of(self.spec.table_name))
 
     def _stamp(self, rows: DataFrame) -> DataFrame:
         if len(self.runs) == 1:

@@ -38,6 +38,21 @@ class ParquetSource:
         return fs.size_bytes(self.spark, self.path(table))
 
 
+# Stored bytes per task below which a CPU-heavy step spreads its rows over more tasks: a
+# table stored in few, unsplittable files (one row group each) would otherwise be cleaned or
+# encrypted in a single task.  Large tables are stored in many splits and are left as read.
+SPREAD_BYTES_PER_TASK = 1024 * 1024
+
+
+def spread(df: DataFrame, stored_bytes: int) -> DataFrame:
+    """Repartition only when the rows arrive in fewer splits than their stored size warrants."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    wanted = min(cores, stored_bytes // SPREAD_BYTES_PER_TASK)
+    if wanted > 1 and df.rdd.getNumPartitions() < wanted:
+        return df.repartition(int(wanted))
+    return df
+
+
 @dataclass
 class JdbcSource:
     """A relational database read in parallel over JDBC.
