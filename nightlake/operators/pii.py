@@ -81,12 +81,12 @@ def new_keys(
     ids = (
         with_key_id(batch.select(key_column, LOAD_STAMP, *extra), key_column)
         .where(F.col(KEY_ID).isNotNull())
-        .select(KEY_ID, *extra)
-        .distinct()
+        .groupBy(KEY_ID, *extra)
+        .agg(F.count(F.lit(1)).alias("rows"))
     )
     if existing is not None:
         ids = ids.join(existing.select(KEY_ID), KEY_ID, "left_anti")
-    return ids.select(KEY_ID, crypto.random_keyset().alias(KEYSET), *extra)
+    return ids.select(KEY_ID, crypto.random_keyset().alias(KEYSET), "rows", *extra)
 
 
 def sized_broadcast(keys: DataFrame, known_rows: int | None) -> DataFrame:
@@ -101,14 +101,41 @@ def key_lookup(
     keys: DataFrame,
     key_column: str,
     known_key_rows: int | None = None,
+    hot_key_ids: list[str] | None = None,
 ) -> DataFrame:
     """Attach to every batch row the stored key of its key value and load time.
 
     A left join on the key id: one output row per batch row, never more (key ids are unique
     in the key table); NULL key value or a missing key row gives a NULL keyset.
+
+    When the key side is too large to broadcast, the rows of ``hot_key_ids`` (keys used by
+    a large share of the batch, a bounded list) join a broadcast of just those keys, and
+    only the remaining rows go through the shuffled join, so no task receives a hot key's
+    rows whole.
     """
-    stored = sized_broadcast(keys.select(KEY_ID, KEYSET), known_key_rows)
-    return with_key_id(batch, key_column).join(stored, KEY_ID, "left")
+    stored = keys.select(KEY_ID, KEYSET)
+    keyed = with_key_id(batch, key_column)
+    if (known_key_rows is not None and known_key_rows <= BROADCAST_KEY_ROWS) or not hot_key_ids:
+        return keyed.join(sized_broadcast(stored, known_key_rows), KEY_ID, "left")
+    if len(hot_key_ids) > BROADCAST_KEY_ROWS:
+        raise ValueError("hot key list exceeds the broadcast bound")
+    is_hot = F.col(KEY_ID).isin(list(hot_key_ids))
+    hot_keys = F.broadcast(stored.where(is_hot))
+    hot_rows = keyed.where(is_hot).join(hot_keys, KEY_ID, "left")
+    other_rows = keyed.where(~is_hot | F.col(KEY_ID).isNull()).join(stored.where(~is_hot), KEY_ID, "left")
+    return hot_rows.unionByName(other_rows)
+
+
+# A key counts as hot when it holds at least this many batch rows, or at least the share of
+# rows that keeps the number of hot keys within the broadcast bound.
+HOT_KEY_MIN_ROWS = 100_000
+
+
+def hot_keys(keys: DataFrame) -> list[str]:
+    """Key ids that hold a large share of their batches' rows (a list bounded by the broadcast bound)."""
+    total = keys.agg(F.sum("rows").alias("t")).first()["t"] or 0
+    threshold = max(HOT_KEY_MIN_ROWS, total // BROADCAST_KEY_ROWS + 1)
+    return [r[KEY_ID] for r in keys.where(F.col("rows") >= threshold).select(KEY_ID).collect()]
 
 
 def lost_value_flag(plan: PiiPlan) -> Column:
@@ -140,6 +167,7 @@ def decrypt_pii(
     plan: PiiPlan,
     strict: bool = False,
     known_key_rows: int | None = None,
+    hot_key_ids: list[str] | None = None,
 ) -> DataFrame:
     """Inverse of :func:`encrypt_pii` on lake rows: decrypt and cast back to the plain types.
 
@@ -148,7 +176,7 @@ def decrypt_pii(
     gives NULL.  Strict mode raises when a ciphertext fails to authenticate (wrong key or
     changed associated data); lenient mode gives NULL.
     """
-    keyed = key_lookup(lake, keys, plan.key_column, known_key_rows)
+    keyed = key_lookup(lake, keys, plan.key_column, known_key_rows, hot_key_ids)
     dec = {
         col: crypto.decrypt(F.col(col), F.col(KEYSET), F.col(aad), strict)
         .cast(plan.plain_types[col])

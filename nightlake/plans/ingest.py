@@ -252,7 +252,10 @@ class TableLoad:
             keys = lake.read_keys(self.spark, self.key_path, batch_ids or self.batch_ids)
             if keys is None:
                 keys = self.spark.createDataFrame([], lake.KEY_SCHEMA)
-            keyed = pii.key_lookup(batch, keys, self.plan.key_column, key_rows)
+            hot = None
+            if key_rows is None or key_rows > pii.BROADCAST_KEY_ROWS:
+                hot = pii.hot_keys(keys)
+            keyed = pii.key_lookup(batch, keys, self.plan.key_column, key_rows, hot)
             flagged = keyed.withColumn("_lost", pii.lost_value_flag(self.plan).cast("int"))
             flagged = flagged.observe(
                 obs, F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("_lost"), F.lit(0)).alias("lost")

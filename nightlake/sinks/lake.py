@@ -5,8 +5,8 @@ stamp) and ``batch_id`` (one per load).  Writes use dynamic partition overwrite,
 written again (a retry with the same load time, or a repeated backfill) replaces its own
 partitions instead of doubling them, and other loads are never touched.
 
-Key table ``<key_root>/<name>_keys``: ``key_id, keyset`` partitioned by ``batch_id``, so a
-load reads only its own keys.  Staging ``<staging_root>/<name>/<batch tag>``: the frozen
+Key table ``<key_root>/<name>_keys``: ``key_id, keyset`` (and ``rows``, how many batch rows
+use the key) partitioned by ``batch_id``, so a load reads only its own keys.  Staging ``<staging_root>/<name>/<batch tag>``: the frozen
 plaintext batch of one encrypted load, removed after the load succeeds.
 
 A run ledger under ``<lake table>/_runs`` (one marker file per finished batch) lets
@@ -36,6 +36,7 @@ KEY_SCHEMA = T.StructType(
     [
         T.StructField("key_id", T.StringType()),
         T.StructField("keyset", T.BinaryType()),
+        T.StructField("rows", T.LongType()),  # batch rows encrypted under the key
         T.StructField(BATCH_ID, T.StringType()),
     ]
 )
@@ -153,7 +154,7 @@ def read_keys(spark: SparkSession, path: str, batch_ids: Iterable[str] | None =
 
 def append_keys(keys: DataFrame, path: str) -> None:
     """Append new keys; the write is one job, committed only when every task succeeded."""
-    keys.select("key_id", "keyset", BATCH_ID).write.mode("append").partitionBy(BATCH_ID).parquet(path)
+    keys.select("key_id", "keyset", "rows", BATCH_ID).write.mode("append").partitionBy(BATCH_ID).parquet(path)
 
 
 # ---------------------------------------------------------------- staging

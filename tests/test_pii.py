@@ -36,7 +36,7 @@ def _batch(spark, rows):
 
 def _keys(spark, batch, plan):
     fresh = pii.new_keys(batch, plan.key_column)
-    return spark.createDataFrame(fresh.collect(), "key_id string, keyset binary")
+    return spark.createDataFrame(fresh.collect(), "key_id string, keyset binary, rows bigint")
 
 
 def test_encrypt_decrypt_round_trip_and_laws(spark):
@@ -170,3 +170,18 @@ def test_flag_mismatch_rejected_before_writing(spark):
 
 def test_key_stamp_text():
     assert crypto.stamp_text(LOADED) == "2026-02-16 03:05:00.000000"
+
+
+def test_hot_keys_split_from_the_shuffled_join(spark):
+    plan = _plan()
+    # Made-up rows: user 7 holds most of the batch.
+    rows = [(LOADED, i, 7 if i % 10 else i, f"v{i}") for i in range(1, 201)] + [(LOADED, 999, None, "x")]
+    batch = _batch(spark, rows)
+    keys = spark.createDataFrame(pii.new_keys(batch, plan.key_column).collect(), "key_id string, keyset binary, rows bigint")
+    hot = [r.key_id for r in keys.orderBy(F.desc("rows")).limit(1).collect()]
+    split = pii.key_lookup(batch, keys, "user_id", None, hot)
+    plain = pii.key_lookup(batch, keys, "user_id", 10**9)
+    assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    executed = split._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in executed
+    assert pii.hot_keys(keys) == [] and keys.where("rows = 180").count() == 1
