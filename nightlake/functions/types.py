@@ -81,14 +81,6 @@ def spark_type(lake_type: str) -> T.DataType:
         raise ValueError(f"lake type {lake_type!r} has no Spark type") from None
 
 
-def parse_type(simple: str) -> T.DataType:
-    """Spark type from its simple name, e.g. 'decimal(38,9)'."""
-    for dtype in LAKE_TO_SPARK.values():
-        if dtype.simpleString() == simple:
-            return dtype
-    return T._parse_datatype_string(simple)
-
-
 def _strict(c: Column, target: T.DataType, name: str) -> Column:
     """Cast that fails the batch on a value that does not convert, whatever the session's ANSI mode."""
     converted = c.try_cast(target)

@@ -11,7 +11,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from nightlake.functions import text
 from nightlake.jobs.common import BREAK_RE2, NIGHTLY_RUN, Workspace, clean_sql, month_runs

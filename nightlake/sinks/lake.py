@@ -53,10 +53,6 @@ def batch_id_of(loaded_at: dt.datetime) -> str:
     return "L" + utc.strftime("%Y%m%dT%H%M%S%f")
 
 
-def batch_id_expr(stamp_col: str = LOAD_STAMP):
-    return F.concat(F.lit("L"), F.date_format(F.col(stamp_col), "yyyyMMdd'T'HHmmssSSSSSS"))
-
-
 def lake_table_name(db_name: str, source_schema: str, table: str, suffix: str = "dev") -> str:
     return f"dl__{db_name}__{source_schema}__{table}__{suffix}"
 
