@@ -139,12 +139,20 @@ def read_lake(spark: SparkSession, path: str, batch_ids: Sequence[str] | None =
 
 
 def read_keys(spark: SparkSession, path: str, batch_ids: Iterable[str] | None = None) -> DataFrame | None:
-    """Stored keys (key_id, keyset, batch_id), optionally only those of some batches."""
+    """Stored keys (key_id, keyset, rows, batch_id), optionally only those of some batches.
+
+    None when there are none: the table is missing, or none of the batches has a key
+    partition yet (checked on the file system, without a Spark job).
+    """
     if not fs.has_data(spark, path):
         return None
     keys = spark.read.schema(KEY_SCHEMA).parquet(path)
     if batch_ids is not None:
-        keys = keys.where(F.col(BATCH_ID).isin(list(batch_ids)))
+        batch_ids = list(batch_ids)
+        present = set(fs.list_names(spark, path))
+        if not any(f"{BATCH_ID}={b}" in present for b in batch_ids):
+            return None
+        keys = keys.where(F.col(BATCH_ID).isin(batch_ids))
     return keys
 
 
