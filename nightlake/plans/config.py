@@ -72,3 +72,34 @@ def table_specs(
         if spec.enabled or include_disabled:
             specs.append(spec)
     return specs
+
+
+def specs_from_yaml(text: str, exclusions: Mapping[str, tuple[str, Sequence]] | None = None) -> list[TableSpec]:
+    """Table specs from a YAML ingest config of one database.
+
+    Database level: ``database``, ``schema``, ``dataset`` (other keys such as ``type`` or
+    ``schedule`` are accepted and unused).  Each entry of ``tables``: ``name``,
+    ``encryption`` (boolean or text), ``date_col``, and optionally ``status`` ('on'/'off' or
+    a YAML boolean) and ``schema`` overriding the database's source schema.  Disabled tables
+    are left out.
+    """
+    import yaml
+
+    doc = yaml.safe_load(text) or {}
+    exclusions = exclusions or {}
+    specs = []
+    for entry in doc.get("tables") or []:
+        name = entry["name"]
+        spec = TableSpec(
+            db_name=doc["database"],
+            source_schema=entry.get("schema") or doc["schema"],
+            dataset=doc.get("dataset", ""),
+            table_name=name,
+            encryption=flag_is_true(entry.get("encryption", False)),
+            date_col=entry.get("date_col") or doc.get("date_col"),
+            enabled=is_enabled(entry.get("status")),
+            exclude=(exclusions[name][0], tuple(exclusions[name][1])) if name in exclusions else None,
+        )
+        if spec.enabled:
+            specs.append(spec)
+    return specs

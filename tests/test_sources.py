@@ -62,3 +62,27 @@ def test_batch_over_a_million_rows_loads_in_full(spark):
     result = load.run()
     assert result.row_count == n
     assert load.appended().count() == n
+
+
+def test_yaml_config_with_old_and_new_table_entries():
+    from nightlake.plans.config import specs_from_yaml
+
+    # A made-up config in the YAML layout: YAML reads a bare `on` as a boolean.
+    text = """
+database: identity
+type: postgresql
+schema: idm
+dataset: lake_raw
+schedule: "5 3 * * *"
+tables:
+  - {name: registrations, encryption: true, date_col: updated_datetime}
+  - {name: logins, encryption: "True", date_col: update_date, status: on}
+  - {name: token_denylist, encryption: false, date_col: created_date, status: "off"}
+  - {name: devices, encryption: false, date_col: created_date, schema: legacy}
+"""
+    specs = {s.table_name: s for s in specs_from_yaml(text, {"registrations": ("id", [7934])})}
+    assert set(specs) == {"registrations", "logins", "devices"}
+    assert specs["logins"].encryption and not specs["devices"].encryption
+    assert specs["devices"].source_schema == "legacy" and specs["logins"].source_schema == "idm"
+    assert specs["registrations"].exclude == ("id", (7934,))
+    assert specs["devices"].lake_name == "dl__identity__legacy__devices__dev"
