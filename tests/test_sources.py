@@ -86,3 +86,19 @@ tables:
     assert specs["devices"].source_schema == "legacy" and specs["logins"].source_schema == "idm"
     assert specs["registrations"].exclude == ("id", (7934,))
     assert specs["devices"].lake_name == "dl__identity__legacy__devices__dev"
+
+
+def test_staging_kept_on_failure_and_removed_on_success(spark):
+    from nightlake import fs
+    from nightlake.sinks.lake import staging
+
+    root = session.fresh_folder(spark, "test-staging")
+    df = spark.range(5)
+    with staging(df, f"{root}/ok") as staged:
+        assert staged.count() == 5
+    assert not fs.exists(spark, f"{root}/ok")
+    with pytest.raises(RuntimeError):
+        with staging(df, f"{root}/failed"):
+            raise RuntimeError("step failed")
+    assert fs.exists(spark, f"{root}/failed")
+    assert spark.read.parquet(f"{root}/failed").count() == 5
