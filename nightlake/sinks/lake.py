@@ -111,11 +111,15 @@ def write_lake(df: DataFrame, path: str) -> None:
     """Append a batch (with ``row_loaded_ts`` and ``batch_id`` columns) to a lake table.
 
     The table is created on first write (with its schema file).  Only the batch's own
-    (load_date, batch_id) partitions are replaced, so reruns never double rows.  No shuffle
-    is added: each task writes its rows to the partitions they belong to.
+    (load_date, batch_id) partitions are replaced, so reruns never double rows.
+
+    A night's window is a small slice of every input split; written as is, each scan task
+    would leave a tiny file in the day's partition.  The rebalance hint lets adaptive
+    execution regroup the rows by partition into files of the advisory size, splitting a
+    large partition over several tasks rather than funnelling it through one.
     """
     created = not fs.exists(df.sparkSession, path)
-    out = df.withColumn(LOAD_DATE, F.to_date(F.col(LOAD_STAMP)))
+    out = df.withColumn(LOAD_DATE, F.to_date(F.col(LOAD_STAMP))).hint("rebalance", LOAD_DATE, BATCH_ID)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
