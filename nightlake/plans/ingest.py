@@ -284,14 +284,18 @@ class TableLoad:
         if not self.has_dictionary:
             return LoadResult(name, "skipped")
         rows = self.window_rows()
-        if rows.isEmpty():
+        staged_first = self.plan is not None or (commit_each_run and len(self.runs) > 1)
+        if not staged_first and rows.isEmpty():
             return LoadResult(name, "loaded", batch_ids=self.batch_ids)
         batch = self.prepared(rows)
         if commit_each_run and len(self.runs) > 1:
             return self._run_by_run(batch)
         new_keys = key_rows = 0
         if self.plan is not None:
-            batch = self.stage_batch(batch)
+            batch, staged_rows = self._stage_counted(batch)
+            if staged_rows == 0:
+                self.drop_staging()
+                return LoadResult(name, "loaded", batch_ids=self.batch_ids)
             new_keys, key_rows = self.store_keys(batch)
         row_count, lost = self.append(batch, key_rows)
         self.drop_staging()
@@ -302,8 +306,17 @@ class TableLoad:
             )
         return LoadResult(name, "loaded", row_count, new_keys, lost, self.batch_ids)
 
+    def _stage_counted(self, batch: DataFrame, by_run: bool = False) -> tuple[DataFrame, int]:
+        """Stage the batch and count its rows in the same job (an empty window stops here)."""
+        obs = Observation("staged")
+        staged = self.stage_batch(batch.observe(obs, F.count(F.lit(1)).alias("n")), by_run)
+        return staged, int(obs.get.get("n", 0) or 0)
+
     def _run_by_run(self, batch: DataFrame) -> LoadResult:
-        staged = self.stage_batch(batch, by_run=True)
+        staged, staged_rows = self._stage_counted(batch, by_run=True)
+        if staged_rows == 0:
+            self.drop_staging()
+            return LoadResult(self.spec.table_name, "loaded", batch_ids=self.batch_ids)
         new_keys = key_rows = 0
         if self.plan is not None:
             new_keys, key_rows = self.store_keys(staged)

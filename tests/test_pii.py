@@ -185,3 +185,15 @@ def test_hot_keys_split_from_the_shuffled_join(spark):
     executed = split._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in executed
     assert pii.hot_keys(keys) == [] and keys.where("rows = 180").count() == 1
+
+
+def test_empty_window_creates_nothing(spark):
+    from nightlake import fs
+
+    dictionary, catalog = _control(spark)
+    layout = LakeLayout.under(session.fresh_folder(spark, "test-empty"))
+    quiet_night = Run(dt.datetime(2026, 3, 20, 3, 5, tzinfo=UTC), dt.datetime(2026, 3, 21, 3, 5, tzinfo=UTC))
+    result = TableLoad(spark, _source(spark), _spec(True), dictionary, catalog, [quiet_night], layout).run()
+    assert (result.status, result.row_count, result.new_keys) == ("loaded", 0, 0)
+    assert not fs.has_data(spark, layout.lake_root) and not fs.has_data(spark, layout.key_root)
+    assert not fs.has_data(spark, f"{layout.staging_root}/{_spec().lake_name}")
