@@ -132,6 +132,7 @@ class TableLoad:
         self.lake_path = layout.lake_path(spec.lake_name)
         self.key_path = layout.key_path(spec.lake_name)
         self.staging_path: str | None = None
+        self._target: T.StructType | None = None  # existing lake table's columns, read once
         if self.columns:
             if spec.encryption and self.plan is None:
                 raise LoadRejected(f"{spec.table_name}: encryption is on but no column is personal data")
@@ -198,8 +199,9 @@ class TableLoad:
 
     def _finish_frame(self, df: DataFrame) -> DataFrame:
         """Project to the lake columns, fitted to the existing table when there is one."""
-        target = self._target if getattr(self, "_target", None) is not None else lake.lake_schema(self.spark, self.lake_path)
-        self._target = target
+        if self._target is None:
+            self._target = lake.lake_schema(self.spark, self.lake_path)
+        target = self._target
         if target is None:
             target = T.StructType([T.StructField(c.column_name, c.lake_type) for c in self.columns])
         target = T.StructType(list(target.fields) + [T.StructField(BATCH_ID, T.StringType())])

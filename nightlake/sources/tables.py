@@ -40,15 +40,19 @@ class ParquetSource:
 
 # Stored bytes per task below which a CPU-heavy step spreads its rows over more tasks: a
 # table stored in few, unsplittable files (one row group each) would otherwise be cleaned or
-# encrypted in a single task.  Large tables are stored in many splits and are left as read.
+# encrypted in a single task.  Growth is capped at SPREAD_MAX_FACTOR times the input's own
+# partitions, and tables stored in at least as many splits as the cluster has cores are left
+# as read.
 SPREAD_BYTES_PER_TASK = 1024 * 1024
+SPREAD_MAX_FACTOR = 8
 
 
 def spread(df: DataFrame, stored_bytes: int) -> DataFrame:
     """Repartition only when the rows arrive in fewer splits than their stored size warrants."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    wanted = min(cores, stored_bytes // SPREAD_BYTES_PER_TASK)
-    if wanted > 1 and df.rdd.getNumPartitions() < wanted:
+    current = df.rdd.getNumPartitions()
+    wanted = min(cores, stored_bytes // SPREAD_BYTES_PER_TASK, current * SPREAD_MAX_FACTOR)
+    if wanted > 1 and current < wanted:
         return df.repartition(int(wanted))
     return df
 
