@@ -17,7 +17,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from nightlake import fs
 from nightlake.plans.config import TableSpec
@@ -25,24 +24,21 @@ from nightlake.plans.ingest import Run, TableLoad
 from nightlake.sinks.lake import LakeLayout
 from nightlake.sources.schemas import declared_schema
 
-INTENT_SCHEMA = T.StructType(
-    [T.StructField("epoch_id", T.LongType()), T.StructField("loaded_at", T.TimestampType())]
-)
-
-
-def _intent_path(lake_path: str) -> str:
-    return f"{lake_path}/_stream_batches"
+def _intent_path(lake_path: str, epoch_id: int) -> str:
+    return f"{lake_path}/_stream_batches/epoch={int(epoch_id)}"
 
 
 def _load_time(spark: SparkSession, lake_path: str, epoch_id: int) -> dt.datetime:
-    """The load time of a micro-batch: recorded on first attempt, reused on replay."""
-    path = _intent_path(lake_path)
-    if fs.has_data(spark, path):
-        seen = spark.read.schema(INTENT_SCHEMA).parquet(path).where(f"epoch_id = {int(epoch_id)}").collect()
-        if seen:
-            return seen[0]["loaded_at"].replace(tzinfo=dt.timezone.utc)
+    """The load time of a micro-batch: recorded on first attempt, reused on replay.
+
+    One small file per epoch, read by name, so the cost does not grow with the stream's age.
+    """
+    path = _intent_path(lake_path, epoch_id)
+    recorded = fs.read_text(spark, path)
+    if recorded:
+        return dt.datetime.fromisoformat(recorded.strip())
     now = dt.datetime.now(dt.timezone.utc)
-    spark.createDataFrame([(int(epoch_id), now)], INTENT_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+    fs.write_text(spark, path, now.isoformat())
     return now
 
 
