@@ -145,3 +145,13 @@ def test_decrypt_recovers_cleaned_conformed_plaintext(spark, odd):
     assert sorted(map(tuple, plain.collect()), key=repr) == sorted(
         map(tuple, expected.select(*plain.columns).collect()), key=repr
     )
+
+
+def test_replayed_micro_batch_reuses_its_load_time(spark):
+    from nightlake import session
+    from nightlake.streaming.ingest import _load_time
+
+    lake_path = session.fresh_folder(spark, "test-intent")
+    first = _load_time(spark, lake_path, 3)
+    assert _load_time(spark, lake_path, 3) == first
+    assert _load_time(spark, lake_path, 4) >= first
