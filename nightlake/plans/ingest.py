@@ -348,6 +348,13 @@ class TableLoad:
             return self.spark.createDataFrame([], self.lake_struct())
         return lake.read_lake(self.spark, self.lake_path).select(*cols)
 
+    def keys_with_batches(self) -> DataFrame:
+        """The key table with each key's batch id and row count (empty when none was written)."""
+        keys = lake.read_keys(self.spark, self.key_path)
+        if keys is None:
+            keys = self.spark.createDataFrame([], lake.KEY_SCHEMA)
+        return keys
+
     def keys(self) -> DataFrame:
         """The key table (key_id, keyset); empty when no key was ever written."""
         keys = lake.read_keys(self.spark, self.key_path)
