@@ -1,7 +1,7 @@
 """The nightly load of one table, for one run or many runs in a single pass.
 
-Plain tables:   scan -> window -> clean -> stamp -> conform -> append.  One stage, no
-                shuffle, no rows on the driver.
+Plain tables:   scan -> window -> clean -> stamp -> conform -> append.  One stage up to
+                the rebalance that sizes the output files; no rows on the driver.
 Encrypted:      the same batch is staged (frozen) first; keys for its distinct key ids are
                 appended to the key table; the staged batch is joined once to its stored
                 keys, every personal-data column is encrypted in one projection, and the
