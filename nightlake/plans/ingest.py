@@ -11,7 +11,9 @@ Encrypted:      the same batch is staged (frozen) first; keys for its distinct k
 Several runs (a backfill) are one pass: each source row dated d belongs to the runs of
 days d and d+1, so rows are exploded to their runs and joined to a small, size-checked
 table of runs that carries each run's load stamp and batch id.  Every run lands in its own
-(load_date, batch_id) partition; writing again replaces those partitions.
+(load_date, batch_id) partition; writing again replaces those partitions.  A backfill stages
+the batch per run and commits run by run, recording each in the ledger, so a stopped
+backfill resumes at its first unfinished run.
 
 Nothing is written when the flag and the dictionary disagree, when a dictionary column is
 missing, or when a value fails its cast; an empty window writes and creates nothing.
