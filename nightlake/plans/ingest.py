@@ -337,11 +337,14 @@ class TableLoad:
         return LoadResult(self.spec.table_name, "loaded", total, new_keys, lost, self.batch_ids)
 
     def appended(self) -> DataFrame:
-        """The rows these runs appended, read back from the lake, with load_date."""
+        """The rows these runs appended, read back from their own lake partitions, with load_date."""
         cols = [f.name for f in self.lake_struct().fields]
-        if not fs.has_data(self.spark, self.lake_path):
+        schema = lake.lake_schema(self.spark, self.lake_path)
+        parts = [(incremental.as_utc(r.loaded_at).date(), r.batch_id) for r in self.runs]
+        rows = lake.read_partitions(self.spark, self.lake_path, parts, schema) if schema is not None else None
+        if rows is None:
             return self.spark.createDataFrame([], self.lake_struct())
-        return lake.read_lake(self.spark, self.lake_path, self.batch_ids).select(*cols)
+        return rows.select(*cols)
 
     def lake_table(self) -> DataFrame:
         """The whole lake table with load_date (empty when it was never created)."""

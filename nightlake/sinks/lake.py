@@ -133,12 +133,36 @@ def write_lake(df: DataFrame, path: str) -> None:
 
 def read_lake(spark: SparkSession, path: str, batch_ids: Sequence[str] | None = None) -> DataFrame:
     """A lake table with its load_date; restricted to some batches by partition pruning."""
-    df = spark.read.parquet(path)
+    data = lake_schema(spark, path)
+    reader = spark.read
+    if data is not None:
+        reader = reader.schema(_with_partitions(data))
+    df = reader.parquet(path)
     if batch_ids is not None:
         df = df.where(F.col(BATCH_ID).isin(list(batch_ids)))
     return df.drop(BATCH_ID)
 
 
+def read_partitions(
+    spark: SparkSession, path: str, partitions: Sequence[tuple[dt.date, str]], schema: T.StructType
+) -> DataFrame | None:
+    """Only the given (load_date, batch_id) partitions of a lake table, by their paths.
+
+    No listing of the rest of the table and no schema inference, however many loads the table
+    holds; None when none of the partitions exists.
+    """
+    paths = [f"{path}/{LOAD_DATE}={d.isoformat()}/{BATCH_ID}={b}" for d, b in partitions]
+    paths = [p for p in paths if fs.exists(spark, p)]
+    if not paths:
+        return None
+    df = spark.read.schema(_with_partitions(schema)).option("basePath", path).parquet(*paths)
+    return df.drop(BATCH_ID)
+
+
+def _with_partitions(data: T.StructType) -> T.StructType:
+    return T.StructType(list(data.fields) + [T.StructField(LOAD_DATE, T.DateType()), T.StructField(BATCH_ID, T.StringType())])
+
+
 # ---------------------------------------------------------------- key tables
 
 
