@@ -1,9 +1,9 @@
 """Quality rules: plain text statistics and a hashed n-gram likelihood ratio.
 
-The ratio compares two multinomials over hashed word and word-pair buckets: one counted on
-documents that are labelled as good (the trusted target), one on the whole corpus.  A document
-scores the mean log ratio of its n-grams, so length does not matter, and is kept when that mean
-reaches a threshold.  All steps are Spark SQL expressions.
+The ratio compares two multinomials over hashed buckets of single words and word pairs: one
+counted on documents that are labelled as good (the trusted target), one on the whole corpus.  A
+document scores the mean log ratio of its n-grams, so length does not matter, and is kept when
+that mean reaches a threshold.  All steps are Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -50,58 +50,58 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         .withColumn("word_chars", F.length(F.translate(text, WHITE_SPACE, "")).cast("long"))
         .withColumn("n_symbols", (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"))
         .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
-        .withColumn("_windows", _word_windows(F.col("_words")))
-        .withColumn("n_repeat_words", _words_in_repeated_windows(F.col("_windows")))
-        .drop("_lines", "_windows")
+        .withColumn("_hashes", _hashes(F.col("_words")))
+        .withColumn("_windows", _windows(F.col("_hashes")))
+        .withColumn("_sorted", F.sort_array("_windows"))
+        .withColumn("_repeated", _repeated(F.col("_sorted")))
+        .withColumn("n_repeat_words", _words_in_repeated_windows(F.col("_windows"), F.col("_repeated")))
+        .drop("_words", "_lines", "_windows", "_sorted", "_repeated")
     )
 
 
-def _word_windows(word_list: Column) -> Column:
-    """Hash of every three words in a row, in text order."""
-    n = F.size(word_list)
-    after = F.zip_with(
-        F.slice(word_list, 2, F.greatest(n, F.lit(1))),
-        F.slice(word_list, 3, F.greatest(n, F.lit(1))),
-        lambda b, c: F.xxhash64(b, F.lit(" "), c),
-    )
-    hashed = F.zip_with(word_list, after, lambda a, rest: F.xxhash64(a, F.lit(" "), rest))
-    return F.slice(hashed, 1, F.greatest(n - 2, F.lit(0)))
+def _next(items: Column, step: int) -> Column:
+    """The array without its first ``step`` items."""
+    return F.slice(items, step + 1, F.greatest(F.size(items), F.lit(1)))
+
+
+def _hashes(word_list: Column) -> Column:
+    """Hash of every word, in text order."""
+    return F.transform(word_list, lambda w: F.xxhash64(w))
+
+
+def _windows(hashes: Column) -> Column:
+    """Hash of every three words in a row."""
+    last_two = F.zip_with(_next(hashes, 1), _next(hashes, 2), lambda b, c: F.xxhash64(b, c))
+    three = F.zip_with(hashes, last_two, lambda a, rest: F.xxhash64(a, rest))
+    return F.slice(three, 1, F.greatest(F.size(hashes) - 2, F.lit(0)))
+
 
+def _grams(hashes: Column) -> Column:
+    """Hashes of the single words and of every two words in a row."""
+    return F.concat(hashes, F.zip_with(hashes, _next(hashes, 1), lambda a, b: F.xxhash64(a, b)))
 
-def _words_in_repeated_windows(windows: Column) -> Column:
+
+def _repeated(in_order: Column) -> Column:
+    """Items of a sorted array that have an equal neighbour, once each."""
+    return F.array_distinct(F.array_compact(F.zip_with(in_order, _next(in_order, 1), lambda a, b: F.when(a == b, a))))
+
+
+def _words_in_repeated_windows(windows: Column, repeated: Column) -> Column:
     """Number of words that lie in a window whose words occur again in the same text."""
+    few = F.transform(windows, lambda h, i: F.when(F.array_contains(repeated, h), i))
+    # With many repeated windows, a look-up for each would take the square of the text's length:
+    # sort the windows with their places instead, which puts equal ones side by side.
     placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    # Equal windows now stand side by side: keep the positions of those with an equal neighbour.
-    walked = F.aggregate(
-        placed,
-        F.struct(F.lit(None).cast("long").alias("h"), F.lit(-1).alias("i"), F.array().cast("array<int>").alias("found")),
-        lambda acc, w: F.struct(
-            w["h"].alias("h"),
-            w["i"].alias("i"),
-            F.when(w["h"] == acc["h"], F.concat(acc["found"], F.array(acc["i"], w["i"]))).otherwise(acc["found"]).alias("found"),
-        ),
-        lambda acc: acc["found"],
-    )
+    after = F.zip_with(placed, _next(placed, 1), lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])))
+    many = F.sort_array(F.flatten(F.array_compact(after)))
+    places = F.when(F.size(repeated) <= 32, F.array_compact(few)).otherwise(many)
     covered = F.aggregate(
-        F.sort_array(walked),
+        places,
         F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")),
         lambda acc, i: F.struct((acc["n"] + F.least(F.lit(3), i - acc["last"])).alias("n"), i.alias("last")),
         lambda acc: acc["n"].cast("long"),
     )
-    repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(repeats, covered).otherwise(F.lit(0).cast("long"))
-
-
-def _buckets(word_list: Column, buckets: int) -> Column:
-    """Bucket of every word and of every word with its successor."""
-    n = F.size(word_list)
-    single = F.transform(word_list, lambda w: F.pmod(F.xxhash64(w), F.lit(buckets)).cast("int"))
-    double = F.zip_with(
-        word_list,
-        F.slice(word_list, 2, F.greatest(n, F.lit(1))),
-        lambda a, b: F.pmod(F.xxhash64(a, F.lit(" "), b), F.lit(buckets)).cast("int"),
-    )
-    return F.concat(single, double)
+    return F.when(F.size(repeated) == 0, F.lit(0).cast("long")).otherwise(covered)
 
 
 def _labelled_sample(labels: DataFrame, rules: QualityRules) -> DataFrame:
@@ -125,12 +125,12 @@ class RatioModel:
     ratios: tuple[float, ...]
     threshold: float
 
-    def score(self, word_list: Column) -> Column:
-        """Mean log ratio of a text's n-grams; 0 for a text without words."""
+    def score(self, hashes: Column) -> Column:
+        """Mean log ratio of a text's n-grams, from its word hashes; 0 for a text without words."""
         # One literal text that Spark turns into an array once, when it plans the query.
         ratios = F.split(F.lit(",".join(f"{r:.6f}" for r in self.ratios)), ",").cast("array<double>")
-        total = F.aggregate(_buckets(word_list, len(self.ratios)), F.lit(0.0), lambda acc, b: acc + F.get(ratios, b))
-        return F.when(F.size(word_list) == 0, 0.0).otherwise(total / (2 * F.size(word_list)))
+        total = F.aggregate(_grams(hashes), F.lit(0.0), lambda acc, h: acc + F.get(ratios, F.pmod(h, F.lit(len(self.ratios))).cast("int")))
+        return F.when(F.size(hashes) == 0, 0.0).otherwise(total / (2 * F.size(hashes)))
 
 
 def fit_ratio(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()) -> RatioModel:
@@ -142,11 +142,11 @@ def fit_ratio(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityR
     there is nothing to tell them apart by, and every document passes.
     """
     sample = stored(_labelled_sample(labels, rules), "quality-labels")
-    grams = docs.select("doc_id", _buckets(words(F.col("text")), rules.buckets).alias("grams"))
+    grams = docs.select("doc_id", _grams(_hashes(words(F.col("text")))).alias("grams"))
     counts = (
         grams.join(F.broadcast(sample), "doc_id", "left")
-        .select(F.explode("grams").alias("bucket"), F.coalesce("_good", F.lit(False)).cast("long").alias("trusted"))
-        .groupBy("bucket")
+        .select(F.explode("grams").alias("gram"), F.coalesce("_good", F.lit(False)).cast("long").alias("trusted"))
+        .groupBy(F.pmod("gram", F.lit(rules.buckets)).cast("int").alias("bucket"))
         .agg(F.count("*").alias("n"), F.sum("trusted").alias("n_trusted"))
         .collect()
     )
@@ -160,7 +160,7 @@ def fit_ratio(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityR
     edges = {
         r._good: r.low if r._good else r.high
         for r in docs.join(F.broadcast(sample), "doc_id")
-        .select("_good", model.score(words(F.col("text"))).alias("score"))
+        .select("_good", model.score(_hashes(words(F.col("text")))).alias("score"))
         .groupBy("_good")
         .agg(F.percentile("score", F.lit(rules.tail)).alias("low"), F.percentile("score", F.lit(1 - rules.tail)).alias("high"))
         .collect()
@@ -185,7 +185,7 @@ def judge(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules
     return (
         text_statistics(docs)
         .withColumn("base_failed", failed)
-        .withColumn("ratio", model.score(F.col("_words")))
+        .withColumn("ratio", model.score(F.col("_hashes")))
         .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= model.threshold))
-        .drop("_words")
+        .drop("_hashes")
     )

@@ -17,7 +17,9 @@ def words(text: Column) -> Column:
 
     A null, empty or blank text has no words.
     """
-    blanks = F.regexp_replace(F.coalesce(text, F.lit("")), "[\t-\r]", " ")
+    blanks = F.coalesce(text, F.lit(""))
+    for space in WHITE_SPACE[1:]:
+        blanks = F.replace(blanks, F.lit(space), F.lit(" "))
     return F.array_remove(F.split(blanks, " "), "")
 
 
