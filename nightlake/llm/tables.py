@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(blanks, " "), "")
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often the expression names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def lower_ascii(text: Column) -> Column:
     """The text with A-Z in lower case and every other character as it is."""
     return F.translate(text, UPPER, LOWER)
