@@ -90,6 +90,18 @@ def shard_quotas(shards: DataFrame, mix: Mix) -> DataFrame:
     )
 
 
+def take_mixed(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
+    """``docs`` with every row as often as the mix takes it: a run's first and last document are rounded."""
+    taken = _mixed(docs, mix).groupBy("_place").agg(F.round(F.avg(F.col("taken") / F.greatest(F.col("size"), F.lit(1)))).cast("int").alias("times"))
+    placed = docs.withColumn("_place", _place(mix)).join(taken.where("times > 0"), "_place")
+    return placed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select(docs.columns)
+
+
+def _place(mix: Mix) -> Column:
+    """A row's place in the seeded order of its source."""
+    return F.xxhash64(F.lit(mix.seed), F.col("doc_id"), F.col("text"))
+
+
 def mix_sources(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``taken`` words.
 
@@ -97,8 +109,12 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     blank have size 0 and none taken.  Rows with equal ids and texts may swap their words taken.
     The text itself is never shuffled.
     """
-    place = F.xxhash64(F.lit(mix.seed), F.col("doc_id"), F.col("text"))
-    rows = docs.withColumns({"size": F.size(words(F.col("text"))).cast("long"), "_place": place}).drop("text")
+    return _mixed(docs, mix).drop("_place")
+
+
+def _mixed(docs: DataFrame, mix: Mix) -> DataFrame:
+    docs = docs.drop("size", "source_size", "target", "taken")
+    rows = docs.withColumns({"size": F.size(words(F.col("text"))).cast("long"), "_place": _place(mix)}).drop("text")
     rows = stored(rows, "mix-sizes")
     targets = stored(source_targets(rows.select("source", "size"), mix), "mix-targets")
     docs_per_shard = F.greatest(F.lit(1.0), F.ceil(F.sum("source_docs").over(Window.partitionBy()) / mix.shards))
@@ -122,7 +138,7 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
         .join(quotas.alias("q"), F.col("p.source").eqNullSafe(F.col("q.source")) & (F.col("p.shard") == F.col("q.shard")))
         .select("p.*", "q.shard_size", "q.block", "q.quota")
         .withColumn("taken", _taken(mix))
-        .drop("_place", "_start", "shard", "shard_size", "block", "quota")
+        .drop("_start", "shard", "shard_size", "block", "quota")
     )
 
 

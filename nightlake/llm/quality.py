@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightlake.llm.tables import WHITE_SPACE, stored, words
+from nightlake.llm.tables import WHITE_SPACE, bind, stored, words
 
 SYMBOLS = "#*$%&|<>"
 
@@ -51,11 +51,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         .withColumn("n_symbols", (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"))
         .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
         .withColumn("_hashes", _hashes(F.col("_words")))
-        .withColumn("_windows", _windows(F.col("_hashes")))
-        .withColumn("_sorted", F.sort_array("_windows"))
-        .withColumn("_repeated", _repeated(F.col("_sorted")))
-        .withColumn("n_repeat_words", _words_in_repeated_windows(F.col("_windows"), F.col("_repeated")))
-        .drop("_words", "_lines", "_windows", "_sorted", "_repeated")
+        .withColumn("n_repeat_words", _words_in_repeated_windows(F.col("_hashes")))
+        .drop("_words", "_lines")
     )
 
 
@@ -86,8 +83,15 @@ def _repeated(in_order: Column) -> Column:
     return F.array_distinct(F.array_compact(F.zip_with(in_order, _next(in_order, 1), lambda a, b: F.when(a == b, a))))
 
 
-def _words_in_repeated_windows(windows: Column, repeated: Column) -> Column:
-    """Number of words that lie in a window whose words occur again in the same text."""
+def _words_in_repeated_windows(hashes: Column) -> Column:
+    """Number of words that lie in a three-word window whose words occur again in the same text."""
+    return bind(
+        bind(hashes, _windows),
+        lambda w: bind(bind(F.sort_array(w), _repeated), lambda repeated: _covered(w, repeated)),
+    )
+
+
+def _covered(windows: Column, repeated: Column) -> Column:
     few = F.transform(windows, lambda h, i: F.when(F.array_contains(repeated, h), i))
     # With many repeated windows, a look-up for each would take the square of the text's length:
     # sort the windows with their places instead, which puts equal ones side by side.
@@ -129,8 +133,9 @@ class RatioModel:
         """Mean log ratio of a text's n-grams, from its word hashes; 0 for a text without words."""
         # One literal text that Spark turns into an array once, when it plans the query.
         ratios = F.split(F.lit(",".join(f"{r:.6f}" for r in self.ratios)), ",").cast("array<double>")
-        total = F.aggregate(_grams(hashes), F.lit(0.0), lambda acc, h: acc + F.get(ratios, F.pmod(h, F.lit(len(self.ratios))).cast("int")))
-        return F.when(F.size(hashes) == 0, 0.0).otherwise(total / (2 * F.size(hashes)))
+        bucket = lambda h: F.pmod(h, F.lit(len(self.ratios))).cast("int")
+        total = lambda grams: F.aggregate(grams, F.lit(0.0), lambda acc, h: acc + F.get(ratios, bucket(h)))
+        return bind(hashes, lambda h: F.when(F.size(h) == 0, 0.0).otherwise(total(_grams(h)) / (2 * F.size(h))))
 
 
 def fit_ratio(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()) -> RatioModel:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightlake.llm import mixing, packing, pii, quality
+from nightlake.llm import embedding_dedup, mixing, ngram_join, packing, pii, quality
 from nightlake.llm.pii_examples import EXAMPLES
 
 
@@ -37,3 +37,13 @@ def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of every tokenised document lies in sequences of 1024 ids."""
     return packing.pack(_table(spark, source_dir, "documents"), os.environ["TOKENIZER_DIR"])
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group of similar texts that every document belongs to."""
+    return ngram_join.link_similar(_table(spark, source_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and group of every vector."""
+    return embedding_dedup.link_vectors(_table(spark, source_dir, "embeddings"))
