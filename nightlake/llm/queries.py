@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nightlake.llm import embedding_dedup, mixing, ngram_join, packing, pii, quality
+from nightlake.llm import embedding_dedup, mixing, ngram_join, packing, pii, quality, repeats
 from nightlake.llm.pii_examples import EXAMPLES
 
 
@@ -47,3 +48,9 @@ def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links and group of every vector."""
     return embedding_dedup.link_vectors(_table(spark, source_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones."""
+    stripped = repeats.remove_repeats(_table(spark, source_dir, "documents"))
+    return stripped.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
