@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightlake.llm import embedding_dedup, mixing, ngram_join, packing, pii, quality, repeats
+from nightlake.llm import embedding_dedup, language_model, mixing, ngram_join, packing, pii, quality, repeats
 from nightlake.llm.pii_examples import EXAMPLES
 
 
@@ -54,3 +54,8 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without passages of earlier ones."""
     stripped = repeats.remove_repeats(_table(spark, source_dir, "documents"))
     return stripped.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def scored_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probability of every document under word frequencies and under the pair model."""
+    return language_model.score_texts(_table(spark, source_dir, "documents"))
