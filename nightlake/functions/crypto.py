@@ -101,7 +101,7 @@ def warehouse_keyset(keyset: Column) -> Column:
         F.lit(_field(0x0A, key_data_len)),                 # Key.key_data
         F.lit(_field(0x0A, len(WAREHOUSE_KEY_TYPE_URL)) + url),  # KeyData.type_url
         F.lit(_field(0x12, 34) + aes_key), F.hex(keyset),  # KeyData.value = AesGcmKey
-        F.lit("1802"),                                     # KeyData.key_material_type SYMMETRIC
+        F.lit("1801"),                                     # KeyData.key_material_type SYMMETRIC
         F.lit("1001"),                                     # Key.status ENABLED
         F.lit("18"), kid,                                  # Key.key_id
         F.lit("2001"),                                     # Key.output_prefix_type TINK

@@ -26,14 +26,18 @@ def has_line_break(c: Column) -> Column:
     return F.length(F.translate(c, BREAK_CHARS, "")) < F.length(c)
 
 
+def join_lines(c: Column) -> Column:
+    """The cell without one trailing line break and with a space for every other."""
+    return F.regexp_replace(F.regexp_replace(c, LINE_BREAK + r"\z", ""), LINE_BREAK, " ")
+
+
 def flatten_lines(c: Column) -> Column:
     """Join the lines of a cell with one space, as joining str.splitlines() would.
 
     One trailing break is dropped first; every other break becomes a single space.  Cells
     without a break (most of them) skip the regular expressions.
     """
-    without_last = F.regexp_replace(c, LINE_BREAK + r"\z", "")
-    return F.when(has_line_break(c), F.regexp_replace(without_last, LINE_BREAK, " ")).otherwise(c)
+    return F.when(has_line_break(c), join_lines(c)).otherwise(c)
 
 
 def scrub_sentinels(c: Column) -> Column:

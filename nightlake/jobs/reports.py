@@ -17,7 +17,6 @@ from nightlake.jobs.common import BREAK_RE2, NIGHTLY_RUN, Workspace, clean_sql,
 from nightlake.operators import clean, conform, incremental, pii
 from nightlake.plans.ingest import Run
 from nightlake.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES, USER_KEYED_TABLES
-from nightlake.sources.tables import spread
 
 
 def _union(parts: list[DataFrame], spark: SparkSession, schema: str) -> DataFrame:
@@ -245,14 +244,14 @@ def text_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         if not cols:
             continue
         grid += [(table, c) for c in cols]
-        strings = spread(src.select(*cols), ws.source.size_bytes(table))
-        cells = strings.unpivot([], cols, "column_name", "v")
+        cells = src.select(*cols).unpivot([], cols, "column_name", "v")
+        cells = cells.withColumn("multi", text.has_line_break(F.col("v")))
         flags = cells.select(
             "column_name",
             F.col("v").isNull().alias("is_null"),
-            text.has_line_break(F.col("v")).alias("multi"),
+            "multi",
             text.is_lookalike(F.col("v")).alias("look"),
-            text.flatten_lines(F.col("v")).alias("flat"),
+            F.when(F.col("multi"), text.join_lines(F.col("v"))).otherwise(F.col("v")).alias("flat"),
         ).select(
             "column_name", "is_null", "multi", "look",
             (~F.col("is_null") & F.col("flat").isin(*text.SENTINELS)).alias("blank"),

@@ -35,7 +35,6 @@ from nightlake.operators.conform import LOAD_STAMP
 from nightlake.plans.config import TableSpec
 from nightlake.sinks import lake
 from nightlake.sinks.lake import BATCH_ID, LOAD_DATE, LakeLayout
-from nightlake.sources.tables import spread
 
 # A backfill's runs table is broadcast; this bounds it (about 270 years of daily runs).
 MAX_RUNS_PER_PASS = 100_000
@@ -167,14 +166,7 @@ class TableLoad:
         rows = raw.where(incremental.between_wall_clock(raw, self.spec.date_col, first, last))
         if self.spec.exclude:
             rows = incremental.exclude_keys(rows, *self.spec.exclude)
-        return self._spread(rows)
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Spread the window rows when the source arrives in fewer splits than its size warrants."""
-        size_of = getattr(self.source, "size_bytes", None)
-        if size_of is None:
-            return rows
-        return spread(rows, size_of(self.spec.table_name))
+        return rows
 
     def _stamp(self, rows: DataFrame) -> DataFrame:
         if len(self.runs) == 1:
@@ -318,11 +310,8 @@ class TableLoad:
 
     def _run_by_run(self, batch: DataFrame) -> LoadResult:
         staged, staged_rows = self._stage_counted(batch, by_run=True)
-        if staged_rows == 0:
-            self.drop_staging()
-            return LoadResult(self.spec.table_name, "loaded", batch_ids=self.batch_ids)
         new_keys = key_rows = 0
-        if self.plan is not None:
+        if self.plan is not None and staged_rows:
             new_keys, key_rows = self.store_keys(staged)
         # Rows per run: one small aggregate (one row per run), so empty runs write nothing.
         sizes = {r[BATCH_ID]: r["n"] for r in staged.groupBy(BATCH_ID).agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -446,6 +435,13 @@ def ingest_all(
         return list(pool.map(load_one, specs))
 
 
+def require_loaded(results: Sequence[LoadResult]) -> None:
+    """Raise when a table failed to load: a report on its lake table would look clean."""
+    failed = [f"{r.table_name} ({r.error})" for r in results if r.status == "failed"]
+    if failed:
+        raise RuntimeError("these tables did not load: " + "; ".join(failed))
+
+
 def resume_from_staging(load: TableLoad, staging_path: str) -> LoadResult:
     """Second step of an encrypted load: staged plaintext -> stored keys -> lake ciphertext.
 

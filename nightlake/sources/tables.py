@@ -31,31 +31,6 @@ class ParquetSource:
 
     __call__ = read
 
-    def size_bytes(self, table: str) -> int:
-        """Stored bytes of a table, used to judge whether its scan is split finely enough."""
-        from nightlake import fs
-
-        return fs.size_bytes(self.spark, self.path(table))
-
-
-# Stored bytes per task below which a CPU-heavy step spreads its rows over more tasks: a
-# table stored in few, unsplittable files (one row group each) would otherwise be cleaned or
-# encrypted in a single task.  Growth is capped at SPREAD_MAX_FACTOR times the input's own
-# partitions, and tables stored in at least as many splits as the cluster has cores are left
-# as read.
-SPREAD_BYTES_PER_TASK = 1024 * 1024
-SPREAD_MAX_FACTOR = 8
-
-
-def spread(df: DataFrame, stored_bytes: int) -> DataFrame:
-    """Repartition only when the rows arrive in fewer splits than their stored size warrants."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    current = df.rdd.getNumPartitions()
-    wanted = min(cores, stored_bytes // SPREAD_BYTES_PER_TASK, current * SPREAD_MAX_FACTOR)
-    if wanted > 1 and current < wanted:
-        return df.repartition(int(wanted))
-    return df
-
 
 @dataclass
 class JdbcSource:
@@ -77,7 +52,7 @@ class JdbcSource:
         return f"{self.schema}.{table}" if self.schema else table
 
     def read(self, table: str) -> DataFrame:
-        props = {"fetchsize": str(self.fetchsize), **self.properties}
+        props = {"fetchsize": str(self.fetchsize), "preferTimestampNTZ": "true", **self.properties}
         if table in self.partitioning:
             column, lower, upper, parts = self.partitioning[table]
             return self.spark.read.jdbc(
@@ -91,7 +66,7 @@ class JdbcSource:
     def query(self, sql: str) -> DataFrame:
         """Run a SELECT in the source and return its rows as a table."""
         reader = self.spark.read.format("jdbc").option("url", self.url).option("query", sql)
-        reader = reader.option("fetchsize", str(self.fetchsize))
+        reader = reader.option("fetchsize", str(self.fetchsize)).option("preferTimestampNTZ", "true")
         for k, v in self.properties.items():
             reader = reader.option(k, v)
         return reader.load()

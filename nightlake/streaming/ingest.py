@@ -24,6 +24,7 @@ from nightlake.plans.ingest import Run, TableLoad
 from nightlake.sinks.lake import LakeLayout
 from nightlake.sources.schemas import declared_schema
 
+
 def _intent_path(lake_path: str, epoch_id: int) -> str:
     return f"{lake_path}/_stream_batches/epoch={int(epoch_id)}"
 
@@ -42,13 +43,15 @@ def _load_time(spark: SparkSession, lake_path: str, epoch_id: int) -> dt.datetim
     return now
 
 
-def stream_source(spark: SparkSession, source_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """New files of ``<source_dir>/<table>.parquet*`` as a stream, read with the declared schema."""
+def stream_source(spark: SparkSession, source_dir: str, table: str, bytes_per_batch: int = 16 << 30) -> DataFrame:
+    """The files of a table as a stream, whether it is one file or a folder that grows.
+
+    A micro-batch takes as many new files as ``bytes_per_batch`` allows, one at least.
+    """
     return (
         spark.readStream.schema(declared_schema(table))
-        .option("pathGlobFilter", f"{table}.parquet*")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
+        .option("maxBytesPerTrigger", bytes_per_batch)
+        .parquet(f"{source_dir}/{table}.parquet*")
     )
 
 

@@ -1,3 +1,4 @@
+import pytest
 """Backfills, reruns and the continuous load behave like the nightly runs they replace."""
 
 from pyspark.sql import functions as F
@@ -120,7 +121,7 @@ def test_stream_with_several_micro_batches(spark, tiny, tmp_path):
         for f in (tmp_path / "arrivals" / f"part{i}").glob("*.parquet"):
             f.rename(tmp_path / "arrivals" / f"logins.parquet.{i}")
     ws = Workspace(spark, tiny)
-    stream = stream_source(spark, folder, "logins")
+    stream = stream_source(spark, folder, "logins", bytes_per_batch=1)  # one file each
     query, load = start_stream_load(spark, stream, ws.source, ws.spec("logins"), ws.dictionary, ws.catalog,
                                     ws.layout("test-stream-batches"))
     query.awaitTermination()
@@ -155,3 +156,23 @@ def test_replayed_micro_batch_reuses_its_load_time(spark):
     first = _load_time(spark, lake_path, 3)
     assert _load_time(spark, lake_path, 3) == first
     assert _load_time(spark, lake_path, 4) >= first
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, tiny, tmp_path):
+    from nightlake.streaming.ingest import stream_source
+
+    rows = spark.read.parquet(f"{tiny}/logins.parquet")
+    rows.repartition(5).write.parquet(str(tmp_path / "logins.parquet"))
+    for folder in (str(tmp_path), tiny):
+        name = f"logins_{abs(hash(folder))}"
+        query = stream_source(spark, folder, "logins").writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert spark.table(name).count() == rows.count()
+
+
+def test_failed_loads_are_not_reported_as_clean():
+    from nightlake.plans.ingest import LoadResult, require_loaded
+
+    require_loaded([LoadResult("logins", "loaded"), LoadResult("tokens", "skipped")])
+    with pytest.raises(RuntimeError, match="accounts .*unreadable"):
+        require_loaded([LoadResult("accounts", "failed", error="unreadable")])

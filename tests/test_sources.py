@@ -102,3 +102,12 @@ def test_staging_kept_on_failure_and_removed_on_success(spark):
             raise RuntimeError("step failed")
     assert fs.exists(spark, f"{root}/failed")
     assert spark.read.parquet(f"{root}/failed").count() == 5
+
+
+def test_csv_keeps_awkward_text(spark, tmp_path):
+    # Cells made up for this test: outer blanks, every line break, quotes and backslashes.
+    cells = [" a ", "b\nc", "d\r\ne", "f\rg", 'say "h"', "back\\slash", 'end\\"', ",", "\ttab\t"]
+    table = spark.createDataFrame(list(enumerate(cells)), "n int, t string")
+    files.write_csv(table, str(tmp_path / "csv"))
+    back = files.csv_scan(spark, str(tmp_path / "csv"), table.schema)
+    assert [r.t for r in back.orderBy("n").collect()] == cells
