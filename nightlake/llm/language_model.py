@@ -48,7 +48,7 @@ def score_texts(docs: DataFrame, numbered_words: int = 65_534, prior: float = 10
     seen_as = np.array([n_train, 0, *(r.c for r in top)], dtype=float)
     seen_as[1] = total - seen_as.sum()
     chance = np.array([*seen_as]) + ADDED
-    chance[1] = mass - chance[0] - chance[2:].sum()
+    chance[1] = max(ADDED, mass - chance[0] - chance[2:].sum())
     chance /= mass
     share = rows.sparkSession.sparkContext.broadcast((ids, seen_as, np.log10(chance)))
     limit = len(seen_as)
