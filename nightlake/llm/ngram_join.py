@@ -17,14 +17,24 @@ from nightlake.llm.components import components
 from nightlake.llm.tables import bind, lower_ascii, stored, words
 
 
+#: Large groups that are still apart are tried with other centres until the pairs left to compare
+#: are few beside the entries, or for so many turns; all that is left is compared then.
+PAIRS_PER_ENTRY = 4
+TURNS = 6
+
+
 def _after(items: Column, step: int) -> Column:
     return F.slice(items, step + 1, F.greatest(F.size(items), F.lit(1)))
 
 
+def word_hashes(text: Column) -> Column:
+    """Hash of every word in lower case, in text order."""
+    return F.transform(words(lower_ascii(text)), lambda w: F.xxhash64(w))
+
+
 def shingles(text: Column) -> Column:
     """Hashes of every five words in a row; fewer words count as one shingle, none as no shingle."""
-    hashed = F.transform(words(lower_ascii(text)), lambda w: F.xxhash64(w))
-    return bind(hashed, lambda one: bind(_joined(one, one, 1), lambda two: _fives(one, _joined(two, two, 2))))
+    return bind(word_hashes(text), lambda one: bind(_joined(one, one, 1), lambda two: _fives(one, _joined(two, two, 2))))
 
 
 def _joined(items: Column, others: Column, step: int) -> Column:
@@ -49,17 +59,21 @@ def link_similar(docs: DataFrame, percent: int = 80) -> DataFrame:
     The component is the smallest id reachable by links.  Texts without words, or null, have no
     shingles and stand alone.  Rows with the same id and equal texts share a component.
     """
-    sets = docs.select("doc_id", "text", F.array_sort(F.array_distinct(shingles(F.col("text")))).alias("grams"))
     sized = stored(
-        sets.select("doc_id", F.size("grams").cast("long").alias("n_shingles"), _set_id(F.col("grams")).alias("set_id")),
+        docs.select(
+            "doc_id",
+            "text",
+            F.size(F.array_distinct(shingles(F.col("text")))).cast("long").alias("n_shingles"),
+            F.xxhash64(word_hashes(F.col("text"))).alias("set_id"),
+        ),
         "join-sizes",
     )
-    # Orders look at even tokens first; where those are too few for the prefix, at odd ones too.
-    unique = sets.where(F.size("grams") > 0).select(_set_id(F.col("grams")).alias("set_id"), "text").dropDuplicates(["set_id"])
+    # Texts of the same words in the same order have the same set.
+    unique = stored(sized.where("n_shingles > 0").select("set_id", "text").dropDuplicates(["set_id"]), "join-texts")
     prefixes = _prefixes(unique, percent)
     links = _links(unique, prefixes, percent)
     roots = components(links).select(F.col("node").alias("set_id"), "root")
-    placed = sized.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    placed = sized.drop("text").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     placed = stored(placed, "join-roots")
     smallest = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, "root").select(
@@ -67,15 +81,12 @@ def link_similar(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
 
 
-def _set_id(grams: Column) -> Column:
-    return F.xxhash64(grams, F.size(grams))
-
-
 def _prefixes(unique: DataFrame, percent: int) -> DataFrame:
     """Per set: its size and its prefix tokens that other sets hold, under two orders.
 
     Sets whose prefix holds only tokens of their own have no similar set and are left out.
     """
+    # Orders look at even tokens first; where those are too few for the prefix, at odd ones too.
     n = F.size("grams").cast("long")
     even = F.filter("grams", lambda g: g % 2 == 0)
     listed = (
@@ -84,7 +95,7 @@ def _prefixes(unique: DataFrame, percent: int) -> DataFrame:
         .withColumn("p", prefix_length(F.col("n"), percent))
         .withColumn("tokens", F.when(F.size("even") >= F.col("p"), F.col("even")).otherwise(F.col("grams")))
     )
-    entries = stored(listed.select("set_id", "n", F.size("even").alias("n_even"), "p", "tokens"), "join-tokens")
+    entries = stored(listed.select("set_id", "n", F.size("even").alias("n_even"), "p", F.size("tokens").alias("listed"), "tokens"), "join-tokens")
     tokens = entries.select("set_id", F.explode("tokens").alias("token"))
     common = tokens.groupBy("token").agg(F.count("*").alias("held_by")).where("held_by > 1")
     shared = (
@@ -101,7 +112,7 @@ def _prefixes(unique: DataFrame, percent: int) -> DataFrame:
         )
     )
     return stored(
-        known.select("set_id", "n", _cut(rare_first).alias("first"), _cut(coarse).alias("second")).where(F.size("first") > 0),
+        known.select("set_id", "n", (F.col("listed") - F.size("shared")).alias("own"), _cut(rare_first).alias("first"), _cut(coarse).alias("second")).where(F.size("first") > 0),
         "join-prefixes",
     )
 
@@ -125,21 +136,28 @@ def _links(unique: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
         "set_id", "n", "second", F.array_distinct(shingles(F.col("text"))).alias("grams")
     )
     members = stored(members, "join-members")
-    entries = prefixes.select("set_id", "n", F.explode("first").alias("token"), (F.col("n") - F.size("first")).alias("own"))
-    # The member with the fewest tokens of its own is the most central one of its group.
-    centre = entries.groupBy("token").agg(F.min(F.struct("own", "set_id")).alias("c"))
-    stars = entries.join(centre.select("token", F.col("c.set_id").alias("centre")), "token").select(
-        F.col("centre").alias("a"), F.col("set_id").alias("b")
-    )
-    links = stored(_verified(stars.where("a != b").distinct(), members, percent), "join-links")
+    entries = prefixes.select("set_id", "n", "own", F.explode("first").alias("token")).withColumn("root", F.col("set_id"))
+    entries, links, turn = stored(entries, "join-entries"), None, 0
+    while True:
+        # The member with the fewest tokens of its own is the most central one of its group.  Later
+        # turns try others, as long as large groups are still in several parts.
+        order = F.col("own") if turn == 0 else F.xxhash64(F.lit(turn), "set_id")
+        centre = entries.groupBy("token").agg(F.min(F.struct(order.alias("o"), "set_id", "root")).alias("c"))
+        stars = entries.join(centre, "token").where("root != c.root").select(F.col("c.set_id").alias("a"), F.col("set_id").alias("b"))
+        found = _verified(stars.distinct(), members, percent)
+        links = stored(found if links is None else links.union(found), "join-links")
+        roots = stored(components(links), "join-stars")
+        placed = entries.drop("root").join(roots, F.col("set_id") == F.col("node"), "left")
+        placed = placed.select("set_id", "n", "own", "token", F.coalesce("root", "set_id").alias("root"))
+        parts = placed.groupBy("token", "root").count().groupBy("token")
+        parts = parts.agg(F.sum("count").alias("n_sets"), F.sum(F.col("count") * F.col("count")).alias("within"), F.count("*").alias("n_parts"))
+        entries = stored(placed.join(parts.where("n_parts > 1").select("token"), "token"), "join-entries")
+        rest = parts.agg(F.sum((F.col("n_sets") * F.col("n_sets") - F.col("within")) / 2)).first()[0] or 0
+        turn += 1
+        if turn == TURNS or rest <= PAIRS_PER_ENTRY * entries.count():
+            break
     # What is still apart but meets in a token is compared pair by pair.
-    roots = stored(components(links), "join-stars")
-    placed = entries.join(roots, entries.set_id == roots.node, "left").select(
-        "set_id", "n", "token", F.coalesce("root", "set_id").alias("root")
-    )
-    split = placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    open_entries = stored(placed.join(split.select("token"), "token"), "join-open")
-    left, right = open_entries.alias("l"), open_entries.alias("r")
+    left, right = entries.alias("l"), entries.alias("r")
     apart = left.join(
         right,
         (F.col("l.token") == F.col("r.token"))
