@@ -10,6 +10,8 @@ no comparison of their own.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,8 @@ from nightlake.llm.tables import bind, lower_ascii, stored, words
 
 
 #: Large groups that are still apart are tried with other centres until the pairs left to compare
-#: are few beside the entries, or for so many turns; all that is left is compared then.
+#: are few beside the entries, or until a turn halves them no more; all that is left is compared then.
 PAIRS_PER_ENTRY = 4
-TURNS = 6
 
 
 def _after(items: Column, step: int) -> Column:
@@ -137,7 +138,7 @@ def _links(unique: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
     )
     members = stored(members, "join-members")
     entries = prefixes.select("set_id", "n", "own", F.explode("first").alias("token")).withColumn("root", F.col("set_id"))
-    entries, links, turn = stored(entries, "join-entries"), None, 0
+    entries, links, turn, before = stored(entries, "join-entries"), None, 0, math.inf
     while True:
         # The member with the fewest tokens of its own is the most central one of its group.  Later
         # turns try others, as long as large groups are still in several parts.
@@ -154,8 +155,9 @@ def _links(unique: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
         entries = stored(placed.join(parts.where("n_parts > 1").select("token"), "token"), "join-entries")
         rest = parts.agg(F.sum((F.col("n_sets") * F.col("n_sets") - F.col("within")) / 2)).first()[0] or 0
         turn += 1
-        if turn == TURNS or rest <= PAIRS_PER_ENTRY * entries.count():
+        if rest > before / 2 or rest <= PAIRS_PER_ENTRY * entries.count():
             break
+        before = rest
     # What is still apart but meets in a token is compared pair by pair.
     left, right = entries.alias("l"), entries.alias("r")
     apart = left.join(
