@@ -22,7 +22,7 @@ missing, or when a value fails its cast; an empty window writes and creates noth
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -435,9 +435,10 @@ def ingest_all(
         return list(pool.map(load_one, specs))
 
 
-def require_loaded(results: Sequence[LoadResult]) -> None:
-    """Raise when a table failed to load: a report on its lake table would look clean."""
-    failed = [f"{r.table_name} ({r.error})" for r in results if r.status == "failed"]
+def require_loaded(results: Sequence[LoadResult], tables: Iterable[str]) -> None:
+    """Raise when one of the tables failed to load: a report on its lake table would look clean."""
+    wanted = set(tables)
+    failed = [f"{r.table_name} ({r.error})" for r in results if r.status == "failed" and r.table_name in wanted]
     if failed:
         raise RuntimeError("these tables did not load: " + "; ".join(failed))
 

@@ -173,6 +173,6 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, tiny, tmp_path):
 def test_failed_loads_are_not_reported_as_clean():
     from nightlake.plans.ingest import LoadResult, require_loaded
 
-    require_loaded([LoadResult("logins", "loaded"), LoadResult("tokens", "skipped")])
+    require_loaded([LoadResult("logins", "loaded"), LoadResult("tokens", "failed", error="not listed")], ["logins"])
     with pytest.raises(RuntimeError, match="accounts .*unreadable"):
-        require_loaded([LoadResult("accounts", "failed", error="unreadable")])
+        require_loaded([LoadResult("accounts", "failed", error="unreadable")], ["accounts"])
