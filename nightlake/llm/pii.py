@@ -261,7 +261,7 @@ def mask(text: str, spans: list[Span]) -> str:
 def count_personal_data(marked: DataFrame) -> DataFrame:
     """Counts per kind and the digest of the pattern spans, beside all spans."""
     kinds = F.transform(F.split("base_spans", ","), lambda s: F.substring_index(s, ":", 1))
-    counts = {f"n_{kind}": F.size(F.filter(kinds, lambda k, kind=kind: k == kind)).cast("long") for kind in KINDS[:4]}
+    counts = {f"n_{kind}": (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long") for kind in KINDS[:4]}
     return marked.select(
         "doc_id", *[c.alias(n) for n, c in counts.items()], F.sha2(F.col("base_spans"), 256).alias("base_sha256"), "spans"
     )

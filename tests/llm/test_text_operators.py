@@ -113,6 +113,8 @@ def test_personal_data_is_marked_and_masked(spark, docs, none):
     row = pii.mark_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), EXAMPLES).first()
     assert row.masked == 'é <email> <ip> <phone> or <card> token = "<secret>" v 3.0'
     assert row.base_spans.startswith("email:2:15,ip:16:25,phone:26:")
+    counted = pii.count_personal_data(pii.mark_personal_data(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string"), EXAMPLES))
+    assert [tuple(r)[:5] for r in counted.orderBy("doc_id").collect()] == [(1, 1, 1, 1, 1), (2, 0, 0, 0, 0)]
     marked = pii.mark_personal_data(docs, EXAMPLES)
     assert marked.where("spans != ''").count() == 0 and marked.where("masked IS NULL").count() == 1
     assert pii.mark_personal_data(none, EXAMPLES).count() == 0
