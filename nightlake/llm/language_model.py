@@ -1,134 +1,101 @@
 """Score texts with a language model of word pairs, trained on most of the same corpus.
 
-The most frequent words have numbers; all others share one more, and their own frequency decides
-between them.  Pairs are dealt out by hash, so no machine ever holds the whole model: each group
-builds a compact trie of its training pairs and answers for the pairs of all texts.  The trie holds
-how much more likely a word is after its context than on its own.
+Every word goes by a 64-bit hash, so the vocabulary has no limit and no word list is collected.
+Counts are summed per pair first.  Pairs are then dealt out by hash, so no machine ever holds the
+whole model: each group builds a compact trie of its training pairs and answers for its distinct
+pairs.  The trie holds how much more likely a word is after its context than on its own.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightlake.llm.elias_fano import PairTrie
-from nightlake.llm.tables import lower_ascii, stored, words
+from nightlake.llm.tables import bind, lower_ascii, stored, words
 
 ADDED = 0.1
-ROWS_PER_GROUP = 1_000_000
+PAIRS_PER_GROUP = 1_000_000
+#: Stands before the first and after the last word of a text.
+EDGE = 0
 
 
-def score_texts(docs: DataFrame, numbered_words: int = 65_534, prior: float = 1000.0) -> DataFrame:
+def word_pairs(text: Column) -> Column:
+    """Hashes of each word of the text and the one before it, with an edge at both ends."""
+    edge = F.array(F.lit(EDGE).cast("long"))
+    hashes = F.transform(words(lower_ascii(text)), lambda w: F.xxhash64(w))
+    return bind(hashes, lambda h: F.arrays_zip(F.concat(edge, h).alias("context"), F.concat(h, edge).alias("word")))
+
+
+def pair_gains(pairs: DataFrame, prior: float) -> DataFrame:
+    """``pairs`` (``pair``, ``context``, ``word``, ``seen``, ``chance``) with the ``gain`` of each, from tries."""
+
+    def answer(table: pa.Table) -> pa.Table:
+        context, word, seen, chance = (table[c].to_numpy() for c in ("context", "word", "seen", "chance"))
+        names, number = np.unique(np.concatenate([context, word]), return_inverse=True)
+        context, word = number[: len(context)], number[len(context) :]
+        order = np.lexsort((word, context))
+        order = order[seen[order] > 0]
+        trie = PairTrie(context[order], word[order], np.log10(1 + seen[order] / (prior * chance[order])), len(names))
+        return table.select(["pair"]).append_column("gain", pa.array(trie.find(context, word)))
+
+    groups = pairs.count() // PAIRS_PER_GROUP + 1
+    gains = pairs.select("pair", "context", "word", "seen", "chance").groupBy(F.pmod("pair", F.lit(groups)))
+    return gains.applyInArrow(answer, "pair long, gain double")
+
+
+def score_texts(docs: DataFrame, prior: float = 1000.0) -> DataFrame:
     """``doc_id``, ``held_out``, token counts, ``base_score`` and ``score`` of every row of ``docs``.
 
     Tokens are words in lower case and one end per text, so a null or blank text has one token.  A
     tenth of the documents, by a checksum of the id, is held out of training.  ``base_score`` uses
     word frequencies alone; ``score`` is the log10 probability under the pair model, where
-    ``prior`` says how many sightings the word's own frequency is worth.  Words without a number
-    share one entry in the pair model, so its vocabulary is bounded, but every pair is counted.
+    ``prior`` says how many sightings the word's own frequency is worth.
     """
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), held_out.alias("held_out"))
-    rows = rows.withColumn("row", F.xxhash64("doc_id", "text"))
-    seen = rows.where("NOT held_out")
-    counts = seen.select(F.explode(words(lower_ascii(F.col("text")))).alias("word")).groupBy("word").agg(F.count("*").alias("c"))
-    counts = stored(counts, "lm-words")
-    n_train = seen.count()
-    known = counts.agg(F.sum("c"), F.count("*")).first()
-    total, distinct = (known[0] or 0) + n_train, known[1] + (n_train > 0)
-    mass = total + ADDED * (distinct + 1)
-    top = counts.orderBy(F.desc("c"), "word").limit(numbered_words).collect()
-    ids = {r.word.encode(): i + 2 for i, r in enumerate(top)}  # 0: the end and the start, 1: words without a number
-    seen_as = np.array([n_train, 0, *(r.c for r in top)], dtype=float)
-    seen_as[1] = total - seen_as.sum()
-    chance = np.array([*seen_as]) + ADDED
-    chance[1] = max(ADDED, mass - chance[0] - chance[2:].sum())
-    chance /= mass
-    share = rows.sparkSession.sparkContext.broadcast((ids, seen_as, np.log10(chance)))
-    limit = len(seen_as)
-
-    def facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, seen_as, log_chance = share.value
-        for batch in batches:
-            out = []
-            for text in batch["text"]:
-                tokens = np.array([ids.get(w, 1) for w in text.as_py().encode().lower().split()] + [0])
-                own = tokens[tokens != 1]
-                out.append((len(tokens), int((seen_as[own] > 0).sum()), float(log_chance[own].sum())))
-            columns = [pa.array([o[i] for o in out], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.float64()))]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["held_out"], batch["row"], *columns], ["doc_id", "held_out", "row", "n_tokens", "n_own", "own_score"]
-            )
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = share.value[0]
-        for batch in batches:
-            for row, text in zip(batch["row"].to_pylist(), batch["text"]):
-                found = Counter(w for w in text.as_py().encode().lower().split() if w not in ids)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row] * len(found), pa.int64()), pa.array([w.decode() for w in found], pa.string()), pa.array(list(found.values()), pa.int64())],
-                    ["row", "word", "n"],
-                )
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = share.value[0]
-        for batch in batches:
-            for row, held, text in zip(batch["row"].to_pylist(), batch["held_out"].to_pylist(), batch["text"]):
-                tokens = np.array([0] + [ids.get(w, 1) for w in text.as_py().encode().lower().split()] + [0])
-                pair, n = np.unique(tokens[:-1] * limit + tokens[1:], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row] * len(pair), pa.int64()), pa.array(pair, pa.int64()), pa.array(n * (1 if held else -1), pa.int64())],
-                    ["row", "pair", "n"],
-                )
-
-    def answer(table: pa.Table) -> pa.Table:
-        _, seen_as, log_chance = share.value
-        row, pair, n = (table[c].to_numpy() for c in ("row", "pair", "n"))
-        trained, spot = np.unique(pair[n < 0], return_inverse=True)  # training pairs carry a minus
-        seen = np.bincount(spot, -n[n < 0], len(trained))
-        context, word = trained // limit, trained % limit
-        gain = np.log10(1 + seen / (prior * 10 ** log_chance[word]))
-        trie = PairTrie(context, word, gain, limit)
-        asked, spot = np.unique(pair, return_inverse=True)
-        context, word = asked // limit, asked % limit
-        score = trie.find(context, word) + log_chance[word] + math.log10(prior) - np.log10(seen_as[context] + prior)
-        owner, spot_of = np.unique(row, return_inverse=True)
-        return pa.table({"row": owner, "part": np.bincount(spot_of, score[spot] * np.abs(n), len(owner))})
-
-    rare_mass = math.log10(max(chance[1] * mass, ADDED))
-    value = F.log10(F.coalesce("c", F.lit(0)) + ADDED)
-    rare_parts = (
-        rows.mapInArrow(rare, "row long, word string, n long")
-        .join(counts, "word", "left")
-        .groupBy("row")
-        .agg(F.sum(F.col("n") * value).alias("rare"), F.sum("n").alias("n_rare"), F.sum(F.when(F.col("c") > 0, F.col("n"))).alias("known_rare"))
+    rows = docs.select("doc_id", held_out.alias("held_out"), F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("row"), "text")
+    tokens = rows.select("row", "held_out", F.inline(word_pairs(F.col("text")))).withColumn("pair", F.xxhash64("context", "word"))
+    seen = F.count(F.when(~F.col("held_out"), F.lit(1)))
+    pairs = stored(tokens.groupBy("pair", "context", "word").agg(seen.alias("seen")), "lm-pairs")
+    # Every token follows one context and every context precedes one token, so these are both counts.
+    counts = stored(pairs.groupBy("word").agg(F.sum("seen").alias("c")), "lm-words")
+    known = counts.where("c > 0").agg(F.sum("c"), F.count("*")).first()
+    total = known[0] or 0
+    mass = total + ADDED * (known[1] + 1)
+    pairs = stored(
+        pairs.join(counts, "word")
+        .join(counts.select(F.col("word").alias("context"), F.col("c").alias("context_seen")), "context")
+        .withColumn("chance", (F.col("c") + ADDED) / mass),
+        "lm-chances",
+    )
+    base = F.log10("chance")
+    scores = pairs.join(pair_gains(pairs, prior), "pair").select(
+        "pair",
+        (F.col("c") > 0).cast("long").alias("known"),
+        base.alias("base"),
+        (F.col("gain") + base + math.log10(prior) - F.log10(F.col("context_seen") + prior)).alias("score"),
     )
-    groups = total // ROWS_PER_GROUP + 1
-    pair_parts = (
-        rows.mapInArrow(pairs, "row long, pair long, n long")
-        .groupBy(F.pmod(F.xxhash64("pair"), F.lit(groups)))
-        .applyInArrow(answer, "row long, part double")
+    sums = (
+        tokens.select("row", "pair", (F.col("word") == EDGE).cast("long").alias("end"))
+        .join(scores, "pair")
         .groupBy("row")
-        .agg(F.sum("part").alias("pairs"))
+        .agg(F.sum("end").alias("copies"), F.count("*").alias("n"), *(F.sum(c).alias(c) for c in ("known", "base", "score")))
     )
-    own = stored(rows.select("doc_id", "held_out", "row", "text").mapInArrow(
-        facts, "doc_id long, held_out boolean, row long, n_tokens long, n_own long, own_score double"), "lm-facts")
-    copies = own.groupBy("row").agg(F.count("*").alias("copies"))
     # Equal rows add up under one key, so each gets its part.
-    part = lambda name: F.coalesce(F.col(name), F.lit(0)) / F.col("copies")
+    part = lambda name: F.col(name) / F.col("copies")
     return (
-        own.join(copies, "row").join(rare_parts, "row", "left").join(pair_parts, "row", "left")
+        rows.select("doc_id", "held_out", "row")
+        .join(sums, "row")
         .select(
-            "doc_id", "held_out", "n_tokens",
-            (F.col("n_own") + part("known_rare")).cast("long").alias("n_known"),
+            "doc_id", "held_out",
+            part("n").cast("long").alias("n_tokens"),
+            part("known").cast("long").alias("n_known"),
             F.lit(total).cast("long").alias("train_tokens"),
-            (F.col("own_score") + part("rare") - part("n_rare") * math.log10(mass)).alias("base_score"),
-            (part("pairs") + part("rare") - part("n_rare") * rare_mass).alias("score"),
+            part("base").alias("base_score"),
+            part("score").alias("score"),
         )
     )

@@ -1,9 +1,11 @@
 """Small tables, made up here, against brute-force versions and exact round trips."""
 
 import itertools
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -146,6 +148,25 @@ def test_pair_model_beats_word_frequencies(spark, none):
     assert language_model.score_texts(none).count() == 0
 
 
+def test_rare_words_have_their_own_contexts(spark):
+    rows = [(i, " ".join(f"w{k}" for k in range(i % 70 * 1000, i % 70 * 1000 + 1000))) for i in range(140)]
+    rows += [(i, f"Rare{i % 9} next{i % 9} rare{i % 9} next{i % 7}") for i in range(140, 200)]
+    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), prior=50.0).collect()
+    texts = {i: ["", *text.lower().split(), ""] for i, text in rows}
+    held = {r.doc_id for r in scored if r.held_out}
+    pairs = Counter(p for i, t in texts.items() if i not in held for p in itertools.pairwise(t))
+    count = Counter(w for i, t in texts.items() if i not in held for w in t[1:])
+    total = count.total()
+    chance = lambda w: (count[w] + 0.1) / (total + 0.1 * (len(count) + 1))
+    assert len(count) > 66_000 and len(scored) == len(rows)
+    for r in scored:
+        t = texts[r.doc_id]
+        score = sum(math.log10((pairs[c, w] + 50 * chance(w)) / (count[c] + 50)) for c, w in itertools.pairwise(t))
+        assert r.score == pytest.approx(score, abs=PairTrie.STEP / 2 * len(t))
+        assert r.base_score == pytest.approx(sum(math.log10(chance(w)) for w in t[1:]))
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t) - 1, sum(count[w] > 0 for w in t[1:]), total)
+
+
 def test_suffixes_are_sorted():
     draw = random.Random(2)
     for _ in range(3000):
