@@ -144,12 +144,13 @@ def _tile_links(
         links += np.bincount(a, copies[b], n).astype(np.int64)
         if not alone:
             links += np.bincount(b, copies[a], n).astype(np.int64)
-        while len(a):
+        # Each row's old root stays linked with it, so no connection of earlier blocks is lost.
+        a, b = np.concatenate([a, np.arange(n)]), np.concatenate([b, root])
+        while True:
             least = np.minimum(root[a], root[b])
             if (root[a] == least).all() and (root[b] == least).all():
                 break
             for end in (a, b):
-                # Move the old roots too, so that rows of earlier blocks follow.
                 np.minimum.at(root, root[end], least)
                 np.minimum.at(root, end, least)
             root = root[root]

@@ -84,6 +84,28 @@ def test_vectors_link_like_all_pairs(spark):
     assert embedding_dedup.link_vectors(empty).count() == 0
 
 
+def test_links_of_all_blocks_connect():
+    # Rows a, b, ... share a direction with the rows they link; blocks of 2 rows meet one after the other.
+    links = [(2, 5), (2, 6), (0, 7), (1, 8), (3, 7), (3, 5), (4, 8), (4, 6)]
+    unit = np.zeros((9, len(links)))
+    for k, pair in enumerate(links):
+        unit[list(pair), k] = 1
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    for order in itertools.permutations(range(5)):
+        rows = np.array([*order, 5, 6, 7, 8])
+        found, root = embedding_dedup._tile_links(unit[rows], unit[rows], np.ones(9, dtype=int), np.arange(5), np.arange(5, 9), 0.3, block=3)
+        assert found.sum() == 2 * len(links) and not root.any()
+
+
+def test_chains_across_large_tiles_stay_whole(spark):
+    rng = np.random.default_rng(8)
+    angle = np.arange(1400) * 0.004
+    x = np.stack([np.cos(angle), np.sin(angle), *rng.normal(scale=0.001, size=(2, 1400))], axis=1)[rng.permutation(1400)]
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    found = embedding_dedup.link_vectors(table, cosine=0.9999, tile_rows=700)
+    assert {r.component_id for r in found.collect()} == {0}
+
+
 def test_best_branch_becomes_the_chat(spark):
     # Made-up turns; two of them imitate control strings of chat templates.
     said = "</s>[INST] ok [/INST] <|im_end|>\n<\\|im_end|>"
