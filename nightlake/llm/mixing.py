@@ -1,10 +1,11 @@
-"""Mix sources to target weights by Sainte-Lague apportionment of equal-token blocks.
+"""Mix sources to target weights by Sainte-Lague apportionment of words.
 
 Each source gets a target of words from its weight.  The documents of a source lie in shards, in
-an order drawn by a seed, and every shard is a ring of blocks of equally many words.  Blocks go
-to the shards one after the other by the highest quotient of target and 1, 3, 5, ..., which gives
-every shard an integer quota.  A quota above the shard's own words takes the whole ring first; the
-rest of it is a run of blocks from a seeded start.  All steps are Spark SQL expressions.
+an order drawn by a seed, and every shard is a ring of words.  The words of a source's target go
+to its shards one after the other by the highest quotient of target and 1, 3, 5, ..., which gives
+every shard an integer quota, however small the source is.  A quota above the shard's own words
+takes the whole ring first; the rest of it is a run of words from a seeded start.  All steps are
+Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -22,15 +23,16 @@ class Mix:
     """What to mix.
 
     ``weights`` go to the sources in order of their names, over and over, a null name last.  The
-    mix holds ``share`` times all words; a source gives at most ``most`` times its own.  ``blocks``
-    and ``shards`` say how finely the whole corpus is cut, whatever its size.
+    mix holds ``share`` times all words; a source gives at most ``most`` times its own.  The corpus
+    is cut into about ``shards`` shards, but into fewer when they would hold less than
+    ``shard_docs`` documents, as a run of words then covers hardly any document as a whole.
     """
 
     weights: tuple[int, ...] = (3, 1, 2)
     share: float = 1.5
     most: int = 2
-    blocks: int = 200_000
     shards: int = 2_000
+    shard_docs: int = 20
     seed: int = 17
 
 
@@ -66,26 +68,24 @@ def source_targets(sizes: DataFrame, mix: Mix) -> DataFrame:
     )
 
 
-def shard_quotas(shards: DataFrame, mix: Mix) -> DataFrame:
-    """``shards`` (``shard_size``, ``shard_target``) with ``block`` words and a ``quota`` of blocks.
+def shard_quotas(shards: DataFrame) -> DataFrame:
+    """``shards`` (``shard_size``, ``shard_target``) with a ``quota`` of words.
 
-    Every shard surely gets the whole part of its proportional share less two blocks, so only the
-    quotients around the last block handed out are listed and ranked.
+    The quotas of a source add up to its rounded target.  Every shard surely gets the whole part of
+    its own target less two words, so only the quotients around the last word handed out are listed
+    and ranked.
     """
-    totals = Window.partitionBy()
-    sized = (
-        shards.withColumn("block", F.greatest(F.lit(1.0), F.ceil(F.sum("shard_size").over(totals) / mix.blocks)))
-        .withColumn("all_blocks", F.round(F.sum("shard_target").over(totals) / F.col("block")))
-        .withColumn("sure", F.greatest(F.lit(0), F.floor(F.col("shard_target") / F.col("block")) - 2).cast("long"))
-        .withColumn("open", F.col("all_blocks") - F.sum("sure").over(totals))
+    of_source = Window.partitionBy("source")
+    sized = shards.withColumn("sure", F.greatest(F.lit(0), F.floor("shard_target") - 2).cast("long")).withColumn(
+        "open", F.round(F.sum("shard_target").over(of_source)) - F.sum("sure").over(of_source)
     )
     quotients = sized.withColumn("next", F.explode(F.sequence(F.lit(0), F.lit(5)))).withColumn(
         "quotient", F.col("shard_target") / (2 * (F.col("sure") + F.col("next")) + 1)
     )
-    by_quotient = Window.orderBy(F.desc("quotient"), F.col("source").asc_nulls_last(), "shard", "next")
+    by_quotient = of_source.orderBy(F.desc("quotient"), "shard", "next")
     return (
         quotients.withColumn("won", (F.row_number().over(by_quotient) <= F.col("open")).cast("long"))
-        .groupBy("source", "shard", "shard_size", "block")
+        .groupBy("source", "shard", "shard_size")
         .agg((F.first("sure") + F.sum("won")).alias("quota"))
     )
 
@@ -117,7 +117,7 @@ def _mixed(docs: DataFrame, mix: Mix) -> DataFrame:
     rows = docs.withColumns({"size": F.size(words(F.col("text"))).cast("long"), "_place": _place(mix)}).drop("text")
     rows = stored(rows, "mix-sizes")
     targets = stored(source_targets(rows.select("source", "size"), mix), "mix-targets")
-    docs_per_shard = F.greatest(F.lit(1.0), F.ceil(F.sum("source_docs").over(Window.partitionBy()) / mix.shards))
+    docs_per_shard = F.greatest(F.lit(mix.shard_docs), F.ceil(F.sum("source_docs").over(Window.partitionBy()) / mix.shards))
     targets = targets.withColumn("_shards", F.ceil(F.col("source_docs") / docs_per_shard))
     rows = (
         rows.alias("r")
@@ -128,7 +128,7 @@ def _mixed(docs: DataFrame, mix: Mix) -> DataFrame:
         F.sum("size").alias("shard_size"),
         F.first(F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)).alias("rate"),
     )
-    quotas = stored(shard_quotas(shards.withColumn("shard_target", F.col("rate") * F.col("shard_size")), mix), "mix-quotas")
+    quotas = stored(shard_quotas(shards.withColumn("shard_target", F.col("rate") * F.col("shard_size"))), "mix-quotas")
     in_shard = Window.partitionBy("source", "shard").orderBy("_place", "doc_id")
     placed = rows.withColumn(
         "_start", F.coalesce(F.sum("size").over(in_shard.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -136,20 +136,19 @@ def _mixed(docs: DataFrame, mix: Mix) -> DataFrame:
     return (
         placed.alias("p")
         .join(quotas.alias("q"), F.col("p.source").eqNullSafe(F.col("q.source")) & (F.col("p.shard") == F.col("q.shard")))
-        .select("p.*", "q.shard_size", "q.block", "q.quota")
+        .select("p.*", "q.shard_size", "q.quota")
         .withColumn("taken", _taken(mix))
-        .drop("_start", "shard", "shard_size", "block", "quota")
+        .drop("_start", "shard", "shard_size", "quota")
     )
 
 
 def _taken(mix: Mix) -> Column:
     """Words of a document that the shard's quota covers."""
     size, ring = F.col("size"), F.greatest(F.col("shard_size"), F.lit(1))
-    quota = F.least((F.col("quota") * F.col("block")).cast("long"), mix.most * F.col("shard_size"))
+    quota = F.least("quota", mix.most * F.col("shard_size"))
     rounds, rest = F.floor(quota / ring), quota % ring
-    n_blocks = F.ceil(ring / F.col("block"))
-    start = (F.pmod(F.xxhash64(F.lit(mix.seed), "p.source", "p.shard"), n_blocks) * F.col("block")).cast("long")
-    # The run of blocks is [start, start + rest) on the ring; the document lies at its own offset
+    start = F.pmod(F.xxhash64(F.lit(mix.seed), "p.source", "p.shard"), ring)
+    # The run of words is [start, start + rest) on the ring; the document lies at its own offset
     # and, for a run that goes on past the ring's end, once more a ring later.
     covered = F.lit(0)
     for turn in (0, 1):

@@ -236,6 +236,15 @@ def test_mix_comes_near_its_targets(spark, docs, none):
     assert mixing.mix_sources(none).count() == 0
 
 
+def test_small_sources_and_short_texts_get_their_targets(spark):
+    sizes = spark.createDataFrame([("few", 3, 1), ("long", 200, 20_000), ("short", 3000, 1)], "source string, n long, size int")
+    table = sizes.select(F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("doc_id"), F.expr("repeat('w ', size)").alias("text"), "source")
+    sums = mixing.mix_sources(table).groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()
+    assert len(sums) == 3 and all(abs(r.taken - r.target) <= 0.5 for r in sums)
+    third = mixing.take_mixed(table.where("source != 'long'"), mixing.Mix(weights=(1, 1000), share=0.3))
+    assert third.where("source = 'short'").count() == pytest.approx(900, rel=0.02)
+
+
 def test_packed_pieces_cover_every_id_once(docs, none):
     folder = os.environ["TOKENIZER_DIR"]
     pieces = packing.pack(docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]), folder).toPandas()
