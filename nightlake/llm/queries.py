@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightlake.llm import embedding_dedup, language_model, mixing, ngram_join, packing, pii, quality, repeats
+from nightlake.llm import (
+    bpe,
+    embedding_dedup,
+    importance,
+    language_model,
+    mixing,
+    ngram_join,
+    packing,
+    pii,
+    quality,
+    repeats,
+)
 from nightlake.llm.pii_examples import EXAMPLES
 
 
@@ -59,3 +70,14 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def scored_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log probability of every document under word frequencies and under the pair model."""
     return language_model.score_texts(_table(spark, source_dir, "documents"))
+
+
+def drawn_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weight of every document and its place in a draw of texts like those of ``benchmark``."""
+    return importance.resample(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def coded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    vocabulary_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return bpe.coding_digests(_table(spark, source_dir, "documents"), vocabulary_file)
