@@ -9,11 +9,13 @@ changed since are skipped.  Ids decode by joining the bytes of their vocabulary
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -52,7 +54,7 @@ class BytePairVocabulary:
         self.entries |= {i: token.encode() for token, i in added.items()}
         self.added = added
         self._between = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, tuple[int, ...]] = {}
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; the strings of added tokens count as those tokens."""
@@ -66,8 +68,8 @@ class BytePairVocabulary:
                 ids += self._merged(piece) if found is None else found
         return ids
 
-    def _merged(self, piece: str) -> list[int]:
-        ids = self.merge(piece.encode())
+    def _merged(self, piece: str) -> tuple[int, ...]:
+        ids = tuple(self.merge(piece.encode()))
         if len(piece) <= SHORT_PIECE:
             if len(self._known) >= REMEMBERED:
                 self._known.clear()
@@ -119,7 +121,11 @@ def encode_texts(docs: DataFrame, vocabulary_file: str, text: str = "text", ids:
     """
 
     def encode(words: BytePairVocabulary, texts: pa.Array) -> pa.Array:
-        return pa.array([words.encode(t.as_py() or "") for t in texts], pa.list_(pa.int32()))
+        found, ends = array("i"), [0]
+        for text in texts:
+            found.extend(words.encode(text.as_py() or ""))
+            ends.append(len(found))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(found, np.int32)))
 
     return _with_column(docs, text, ids, T.ArrayType(T.IntegerType()), vocabulary_file, encode)
 
@@ -128,7 +134,7 @@ def decode_ids(docs: DataFrame, vocabulary_file: str, ids: str = "ids", text: st
     """``docs`` with the text of each list of token ids in column ``text``; a null list gives ''."""
 
     def decode(words: BytePairVocabulary, lists: pa.Array) -> pa.Array:
-        return pa.array([words.decode(i.as_py() or ()) for i in lists], pa.string())
+        return pa.array([words.decode(i.values.to_numpy(zero_copy_only=False).tolist() if i.is_valid else ()) for i in lists], pa.string())
 
     return _with_column(docs, ids, text, T.StringType(), vocabulary_file, decode)
 
