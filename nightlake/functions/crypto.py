@@ -45,14 +45,17 @@ def encrypt(value: Column, keyset: Column, aad: Column) -> Column:
     return F.aes_encrypt(value.cast("string"), keyset, F.lit(MODE), F.lit(PADDING), aad=aad.cast("string"))
 
 
-def decrypt(ciphertext: Column, keyset: Column, aad: Column, strict: bool = False) -> Column:
+def decrypt(ciphertext: Column, keyset: Column, aad: Column, strict: bool = False, former: Column | None = None) -> Column:
     """Plaintext text of a ciphertext.
 
     Strict decryption raises on a wrong key or changed associated data; lenient decryption
     gives NULL instead.  NULL ciphertext, key or associated data gives NULL in both modes.
+    While a key takes over from a ``former`` one, a text may still be encrypted under that.
     """
     fn = F.aes_decrypt if strict else F.try_aes_decrypt
     plain = fn(ciphertext, keyset, F.lit(MODE), F.lit(PADDING), aad.cast("string"))
+    if former is not None:
+        plain = F.coalesce(F.try_aes_decrypt(ciphertext, former, F.lit(MODE), F.lit(PADDING), aad.cast("string")), plain)
     guarded = F.when(keyset.isNotNull() & aad.isNotNull(), plain)
     return guarded.cast("string")
 

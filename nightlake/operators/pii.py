@@ -24,6 +24,7 @@ from nightlake.operators.conform import LOAD_STAMP, LakeColumn
 
 KEY_ID = "key_id"
 KEYSET = "keyset"
+FORMER = "former"
 # Rows of keys we are willing to broadcast: 500k keys of ~100 bytes is ~50 MB per executor.
 BROADCAST_KEY_ROWS = 500_000
 
@@ -89,41 +90,39 @@ def new_keys(
     return ids.select(KEY_ID, crypto.random_keyset().alias(KEYSET), "rows", *extra)
 
 
-def sized_broadcast(keys: DataFrame, known_rows: int | None) -> DataFrame:
-    """Broadcast the key side only when its row count is known and under the bound."""
-    if known_rows is not None and known_rows <= BROADCAST_KEY_ROWS:
-        return F.broadcast(keys)
-    return keys
-
-
 def key_lookup(
     batch: DataFrame,
     keys: DataFrame,
     key_column: str,
     known_key_rows: int | None = None,
-    hot_key_ids: list[str] | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Attach to every batch row the stored key of its key value and load time.
 
     A left join on the key id: one output row per batch row, never more (key ids are unique
     in the key table); NULL key value or a missing key row gives a NULL keyset.
 
-    When the key side is too large to broadcast, the rows of ``hot_key_ids`` (keys used by
-    a large share of the batch, a bounded list) join a broadcast of just those keys, and
-    only the remaining rows go through the shuffled join, so no task receives a hot key's
-    rows whole.
+    The keys are broadcast when their count is known and under the bound.  Otherwise the ``hot``
+    ones (used by a large share of the batch, a bounded table) are, and only rows that still lack a
+    key take part in the shuffled join by their key id.  All other rows, those without a key value
+    included, are dealt out by their content, so no task receives them all.
     """
-    stored = keys.select(KEY_ID, KEYSET)
+    stored = keys.select(KEY_ID, *[c for c in (KEYSET, FORMER) if c in keys.columns])
     keyed = with_key_id(batch, key_column)
-    if (known_key_rows is not None and known_key_rows <= BROADCAST_KEY_ROWS) or not hot_key_ids:
-        return keyed.join(sized_broadcast(stored, known_key_rows), KEY_ID, "left")
-    if len(hot_key_ids) > BROADCAST_KEY_ROWS:
-        raise ValueError("hot key list exceeds the broadcast bound")
-    is_hot = F.col(KEY_ID).isin(list(hot_key_ids))
-    hot_keys = F.broadcast(stored.where(is_hot))
-    hot_rows = keyed.where(is_hot).join(hot_keys, KEY_ID, "left")
-    other_rows = keyed.where(~is_hot | F.col(KEY_ID).isNull()).join(stored.where(~is_hot), KEY_ID, "left")
-    return hot_rows.unionByName(other_rows)
+    if known_key_rows is not None and known_key_rows <= BROADCAST_KEY_ROWS:
+        return keyed.join(F.broadcast(stored), KEY_ID, "left")
+    held = [c for c in stored.columns if c != KEY_ID]
+    open_id = F.col(KEY_ID)
+    if hot is not None:
+        early = hot.select(KEY_ID, F.struct(*held).alias("_hot"))
+        keyed = keyed.join(F.broadcast(early), KEY_ID, "left")
+        open_id = F.when(F.col("_hot").isNull(), open_id)
+    nobody = F.concat(F.lit("?"), F.xxhash64(*batch.columns).cast("string"))
+    found = keyed.withColumn("_wanted", F.coalesce(open_id, nobody)).join(
+        stored.withColumnRenamed(KEY_ID, "_wanted"), "_wanted", "left"
+    )
+    pick = lambda c: F.coalesce(F.col(f"_hot.{c}"), F.col(c)).alias(c) if hot is not None else F.col(c)
+    return found.select(KEY_ID, *batch.columns, *map(pick, held))
 
 
 # A key counts as hot when it holds at least this many batch rows, or at least the share of
@@ -131,11 +130,11 @@ def key_lookup(
 HOT_KEY_MIN_ROWS = 100_000
 
 
-def hot_keys(keys: DataFrame) -> list[str]:
-    """Key ids that hold a large share of their batches' rows (a list bounded by the broadcast bound)."""
+def hot_keys(keys: DataFrame) -> DataFrame:
+    """Keys that hold a large share of their batches' rows (fewer than the broadcast bound)."""
     total = keys.agg(F.sum("rows").alias("t")).first()["t"] or 0
     threshold = max(HOT_KEY_MIN_ROWS, total // BROADCAST_KEY_ROWS + 1)
-    return [r[KEY_ID] for r in keys.where(F.col("rows") >= threshold).select(KEY_ID).collect()]
+    return keys.where(F.col("rows") >= threshold)
 
 
 def lost_value_flag(plan: PiiPlan) -> Column:
@@ -157,7 +156,7 @@ def encrypt_pii(keyed_batch: DataFrame, plan: PiiPlan) -> DataFrame:
         col: crypto.encrypt(F.col(col), F.col(KEYSET), F.col(aad)).alias(col)
         for col, aad in plan.columns
     }
-    out = [enc.get(c, F.col(c)) for c in keyed_batch.columns if c not in (KEY_ID, KEYSET)]
+    out = [enc.get(c, F.col(c)) for c in keyed_batch.columns if c not in (KEY_ID, KEYSET, FORMER)]
     return keyed_batch.select(*out)
 
 
@@ -167,7 +166,7 @@ def decrypt_pii(
     plan: PiiPlan,
     strict: bool = False,
     known_key_rows: int | None = None,
-    hot_key_ids: list[str] | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Inverse of :func:`encrypt_pii` on lake rows: decrypt and cast back to the plain types.
 
@@ -176,12 +175,13 @@ def decrypt_pii(
     gives NULL.  Strict mode raises when a ciphertext fails to authenticate (wrong key or
     changed associated data); lenient mode gives NULL.
     """
-    keyed = key_lookup(lake, keys, plan.key_column, known_key_rows, hot_key_ids)
+    keyed = key_lookup(lake, keys, plan.key_column, known_key_rows, hot)
+    former = F.col(FORMER) if FORMER in keyed.columns else None
     dec = {
-        col: crypto.decrypt(F.col(col), F.col(KEYSET), F.col(aad), strict)
+        col: crypto.decrypt(F.col(col), F.col(KEYSET), F.col(aad), strict, former)
         .cast(plan.plain_types[col])
         .alias(col)
         for col, aad in plan.columns
     }
-    out = [dec.get(c, F.col(c)) for c in keyed.columns if c not in (KEY_ID, KEYSET)]
+    out = [dec.get(c, F.col(c)) for c in keyed.columns if c not in (KEY_ID, KEYSET, FORMER)]
     return keyed.select(*out)

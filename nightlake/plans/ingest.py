@@ -152,6 +152,11 @@ class TableLoad:
     def batch_ids(self) -> list[str]:
         return [r.batch_id for r in self.runs]
 
+    @property
+    def key_batch_ids(self) -> list[str]:
+        """Batches whose keys this load uses: its own."""
+        return self.batch_ids
+
     def lake_struct(self) -> T.StructType:
         fields = [T.StructField(c.column_name, c.lake_type) for c in self.columns]
         return T.StructType(fields + [T.StructField(LOAD_DATE, T.DateType())])
@@ -224,12 +229,12 @@ class TableLoad:
 
     def store_keys(self, staged: DataFrame) -> tuple[int, int]:
         """Append keys for the batch's new key ids; returns (new keys, keys of these batches)."""
-        existing = lake.read_keys(self.spark, self.key_path, self.batch_ids)
+        existing = lake.read_keys(self.spark, self.key_path, self.key_batch_ids)
         known = existing.count() if existing is not None else 0
         added = []
 
         def write() -> None:
-            added.append(generate_keys(self.spark, staged, self.plan.key_column, self.key_path, self.batch_ids))
+            added.append(generate_keys(self.spark, staged, self.plan.key_column, self.key_path, self.key_batch_ids))
 
         self._guarded_write(write, self.key_path)
         return added[0], known + added[0]
@@ -245,7 +250,7 @@ class TableLoad:
         if self.plan is None:
             out = batch.observe(obs, F.count(F.lit(1)).alias("rows"), F.lit(0).alias("lost"))
         else:
-            keys = lake.read_keys(self.spark, self.key_path, batch_ids or self.batch_ids)
+            keys = lake.read_keys(self.spark, self.key_path, batch_ids or self.key_batch_ids)
             if keys is None:
                 keys = self.spark.createDataFrame([], lake.KEY_SCHEMA)
             hot = None
@@ -258,7 +263,9 @@ class TableLoad:
             )
             out = pii.encrypt_pii(flagged.drop("_lost"), self.plan)
         final = self._finish_frame(out)
-        self._guarded_write(lambda: lake.write_lake(final, self.lake_path), self.lake_path)
+        key_column = self.plan.key_column if self.plan is not None else None
+        sort_by = key_column if key_column in final.columns else None
+        self._guarded_write(lambda: lake.write_lake(final, self.lake_path, sort_by), self.lake_path)
         metrics = obs.get
         return int(metrics.get("rows", 0) or 0), int(metrics.get("lost", 0) or 0)
 
@@ -282,7 +289,7 @@ class TableLoad:
         rows = self.window_rows()
         staged_first = self.plan is not None or (commit_each_run and len(self.runs) > 1)
         if not staged_first and rows.isEmpty():
-            return LoadResult(name, "loaded", batch_ids=self.batch_ids)
+            return self._nothing_to_load(record)
         batch = self.prepared(rows)
         if commit_each_run and len(self.runs) > 1:
             return self._run_by_run(batch)
@@ -291,17 +298,28 @@ class TableLoad:
             batch, staged_rows = self._stage_counted(batch)
             if staged_rows == 0:
                 self.drop_staging()
-                return LoadResult(name, "loaded", batch_ids=self.batch_ids)
+                return self._nothing_to_load(record)
             new_keys, key_rows = self.store_keys(batch)
         row_count, lost = self.append(batch, key_rows)
         self.drop_staging()
         if record:
-            lake.record_batches(
-                self.spark, self.lake_path,
-                [(r.batch_id, incremental.as_utc(r.loaded_at)) for r in self.runs],
-            )
+            one = len(self.runs) == 1
+            self._record({self.runs[0].batch_id: row_count} if one else lake.rows_per_batch(self.spark, self.lake_path, self.batch_ids))
         return LoadResult(name, "loaded", row_count, new_keys, lost, self.batch_ids)
 
+    def _record(self, rows: dict[str, int]) -> None:
+        """Enter all runs in the ledger with the rows that each wrote."""
+        runs = [(r.batch_id, incremental.as_utc(r.loaded_at)) for r in self.runs]
+        lake.record_batches(self.spark, self.lake_path, runs, rows)
+
+    def _nothing_to_load(self, record: bool) -> LoadResult:
+        """End a load without rows; what an earlier attempt of the same runs left in the lake goes."""
+        for run in self.runs:
+            lake.empty_partition(self.spark, self.lake_path, incremental.as_utc(run.loaded_at).date(), run.batch_id)
+        if record:
+            self._record({})
+        return LoadResult(self.spec.table_name, "loaded", batch_ids=self.batch_ids)
+
     def _stage_counted(self, batch: DataFrame, by_run: bool = False) -> tuple[DataFrame, int]:
         """Stage the batch and count its rows in the same job (an empty window stops here)."""
         obs = Observation("staged")
@@ -317,11 +335,13 @@ class TableLoad:
         sizes = {r[BATCH_ID]: r["n"] for r in staged.groupBy(BATCH_ID).agg(F.count(F.lit(1)).alias("n")).collect()}
         total = lost = 0
         for run in self.runs:
+            rows = 0
             if sizes.get(run.batch_id, 0):
                 part = staged.where(F.col(BATCH_ID) == run.batch_id)
                 rows, run_lost = self.append(part, key_rows, [run.batch_id])
                 total, lost = total + rows, lost + run_lost
-            lake.record_batches(self.spark, self.lake_path, [(run.batch_id, incremental.as_utc(run.loaded_at))])
+            stamp = incremental.as_utc(run.loaded_at)
+            lake.record_batches(self.spark, self.lake_path, [(run.batch_id, stamp)], {run.batch_id: rows})
         self.drop_staging()
         return LoadResult(self.spec.table_name, "loaded", total, new_keys, lost, self.batch_ids)
 

@@ -20,7 +20,7 @@ import datetime as dt
 import json
 import uuid
 from contextlib import contextmanager
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,7 @@ KEY_SCHEMA = T.StructType(
         T.StructField("key_id", T.StringType()),
         T.StructField("keyset", T.BinaryType()),
         T.StructField("rows", T.LongType()),  # batch rows encrypted under the key
+        T.StructField("former", T.BinaryType()),  # the key it takes over from, while both are in use
         T.StructField(BATCH_ID, T.StringType()),
     ]
 )
@@ -107,7 +108,7 @@ def lake_append(df: DataFrame, path: str) -> None:
     write_lake(df, path)
 
 
-def write_lake(df: DataFrame, path: str) -> None:
+def write_lake(df: DataFrame, path: str, sort_by: str | None = None) -> None:
     """Append a batch (with ``row_loaded_ts`` and ``batch_id`` columns) to a lake table.
 
     The table is created on first write (with its schema file).  Only the batch's own
@@ -116,10 +117,14 @@ def write_lake(df: DataFrame, path: str) -> None:
     A night's window is a small slice of every input split; written as is, each scan task
     would leave a tiny file in the day's partition.  The rebalance hint lets adaptive
     execution regroup the rows by partition into files of the advisory size, splitting a
-    large partition over several tasks rather than funnelling it through one.
+    large partition over several tasks rather than funnelling it through one.  The write sorts by
+    partition anyway; ``sort_by`` adds a column to that order, so that a search for one of its
+    values reads few pages of each file.
     """
     created = not fs.exists(df.sparkSession, path)
     out = df.withColumn(LOAD_DATE, F.to_date(F.col(LOAD_STAMP))).hint("rebalance", LOAD_DATE, BATCH_ID)
+    if sort_by is not None:
+        out = out.sortWithinPartitions(LOAD_DATE, BATCH_ID, sort_by)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -159,6 +164,12 @@ def read_partitions(
     return df.drop(BATCH_ID)
 
 
+def read_batches(spark: SparkSession, path: str, batch_ids: Sequence[str]) -> DataFrame:
+    """Lake rows of some batches with both partition columns, as a rewrite of them needs."""
+    schema = _with_partitions(lake_schema(spark, path))
+    return spark.read.schema(schema).parquet(path).where(F.col(BATCH_ID).isin(list(batch_ids)))
+
+
 def _with_partitions(data: T.StructType) -> T.StructType:
     return T.StructType(list(data.fields) + [T.StructField(LOAD_DATE, T.DateType()), T.StructField(BATCH_ID, T.StringType())])
 
@@ -170,7 +181,8 @@ def read_keys(spark: SparkSession, path: str, batch_ids: Iterable[str] | None =
     """Stored keys (key_id, keyset, rows, batch_id), optionally only those of some batches.
 
     None when there are none: the table is missing, or none of the batches has a key
-    partition yet (checked on the file system, without a Spark job).
+    partition yet (checked on the file system, without a Spark job).  Rows without a key id
+    only stand for a batch whose keys were all removed.
     """
     if not fs.has_data(spark, path):
         return None
@@ -181,12 +193,16 @@ def read_keys(spark: SparkSession, path: str, batch_ids: Iterable[str] | None =
         if not any(f"{BATCH_ID}={b}" in present for b in batch_ids):
             return None
         keys = keys.where(F.col(BATCH_ID).isin(batch_ids))
-    return keys
+    return keys.where(F.col("key_id").isNotNull())
 
 
 def append_keys(keys: DataFrame, path: str) -> None:
-    """Append new keys; the write is one job, committed only when every task succeeded."""
-    keys.select("key_id", "keyset", "rows", BATCH_ID).write.mode("append").partitionBy(BATCH_ID).parquet(path)
+    """Append new keys; the write is one job, committed only when every task succeeded.
+
+    Files are sorted by key id, so that looking up one person's keys skips most of them.
+    """
+    ordered = keys.select("key_id", "keyset", "rows", BATCH_ID).sortWithinPartitions(BATCH_ID, "key_id")
+    ordered.write.mode("append").partitionBy(BATCH_ID).parquet(path)
 
 
 # ---------------------------------------------------------------- staging
@@ -229,9 +245,36 @@ def finished_batches(spark: SparkSession, lake_path: str) -> set[str]:
     return set(fs.list_names(spark, ledger_path(lake_path)))
 
 
-def record_batches(spark: SparkSession, lake_path: str, runs: Sequence[tuple[str, dt.datetime]]) -> None:
-    """Record finished batches: a marker file per batch holding its load stamp and finish time."""
+def record_batches(
+    spark: SparkSession, lake_path: str, runs: Sequence[tuple[str, dt.datetime]], rows: Mapping[str, int]
+) -> None:
+    """Record finished batches: a marker file per batch with its load stamp, rows written and finish time."""
     now = dt.datetime.now(dt.timezone.utc).isoformat()
     for batch, stamp in runs:
-        record = json.dumps({"batch_id": batch, "row_loaded_ts": stamp.isoformat(), "finished_at": now})
-        fs.write_text(spark, f"{ledger_path(lake_path)}/{batch}", record)
+        record = {"batch_id": batch, "row_loaded_ts": stamp.isoformat(), "rows": rows.get(batch, 0), "finished_at": now}
+        fs.write_text(spark, f"{ledger_path(lake_path)}/{batch}", json.dumps(record))
+
+
+LEDGER_SCHEMA = "batch_id string, row_loaded_ts timestamp, rows bigint, finished_at timestamp"
+
+
+def read_ledger(spark: SparkSession, lake_path: str) -> DataFrame:
+    """One row per finished batch of a lake table, also of those that had nothing to write."""
+    if not fs.list_names(spark, ledger_path(lake_path)):
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return spark.read.schema(LEDGER_SCHEMA).json(ledger_path(lake_path))
+
+
+def rows_per_batch(spark: SparkSession, lake_path: str, batch_ids: Sequence[str]) -> dict[str, int]:
+    """Stored rows of each given batch that has any."""
+    if lake_schema(spark, lake_path) is None:
+        return {}
+    counts = read_batches(spark, lake_path, batch_ids).groupBy(BATCH_ID).count().collect()
+    return {r[BATCH_ID]: r["count"] for r in counts}
+
+
+def empty_partition(spark: SparkSession, path: str, load_date: dt.date, batch_id: str) -> None:
+    """Leave a batch's partition without rows, if it has any (its load found nothing this time)."""
+    partition = f"{path}/{LOAD_DATE}={load_date.isoformat()}/{BATCH_ID}={batch_id}"
+    if fs.has_data(spark, partition):
+        spark.createDataFrame([], lake_schema(spark, path)).write.mode("overwrite").parquet(partition)

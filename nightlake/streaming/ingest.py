@@ -46,12 +46,12 @@ def _load_time(spark: SparkSession, lake_path: str, epoch_id: int) -> dt.datetim
 def stream_source(spark: SparkSession, source_dir: str, table: str, bytes_per_batch: int = 16 << 30) -> DataFrame:
     """The files of a table as a stream, whether it is one file or a folder that grows.
 
-    A micro-batch takes as many new files as ``bytes_per_batch`` allows, one at least.
+    The pattern in the path makes Spark accept both; it matches no other name.  A micro-batch takes as many new files as ``bytes_per_batch`` allows, one at least.
     """
     return (
         spark.readStream.schema(declared_schema(table))
         .option("maxBytesPerTrigger", bytes_per_batch)
-        .parquet(f"{source_dir}/{table}.parquet*")
+        .parquet(f"{source_dir}/{table}.parque[t]")
     )
 
 

@@ -178,13 +178,13 @@ def test_hot_keys_split_from_the_shuffled_join(spark):
     rows = [(LOADED, i, 7 if i % 10 else i, f"v{i}") for i in range(1, 201)] + [(LOADED, 999, None, "x")]
     batch = _batch(spark, rows)
     keys = spark.createDataFrame(pii.new_keys(batch, plan.key_column).collect(), "key_id string, keyset binary, rows bigint")
-    hot = [r.key_id for r in keys.orderBy(F.desc("rows")).limit(1).collect()]
+    hot = keys.orderBy(F.desc("rows")).limit(1)
     split = pii.key_lookup(batch, keys, "user_id", None, hot)
     plain = pii.key_lookup(batch, keys, "user_id", 10**9)
     assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
     executed = split._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in executed
-    assert pii.hot_keys(keys) == [] and keys.where("rows = 180").count() == 1
+    assert pii.hot_keys(keys).count() == 0 and keys.where("rows = 180").count() == 1
 
 
 def test_empty_window_creates_nothing(spark):

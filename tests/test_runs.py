@@ -112,14 +112,17 @@ def test_month_reports_obey_their_laws(spark, sf001):
 
 
 def test_stream_with_several_micro_batches(spark, tiny, tmp_path):
-    # The small logins table split into three files, so the stream sees three micro-batches.
+    # The small logins table split into three files, so the stream sees three micro-batches, beside
+    # an old copy under a longer name, which is not part of the table.
     logins = spark.read.parquet(f"{tiny}/logins.parquet")
     folder = str(tmp_path / "arrivals")
     for i in range(3):
         part = logins.where(F.pmod(F.col("login_id"), F.lit(3)) == i)
         part.coalesce(1).write.parquet(f"{folder}/part{i}")
         for f in (tmp_path / "arrivals" / f"part{i}").glob("*.parquet"):
-            f.rename(tmp_path / "arrivals" / f"logins.parquet.{i}")
+            (tmp_path / "arrivals" / "logins.parquet").mkdir(exist_ok=True)
+            f.rename(tmp_path / "arrivals" / "logins.parquet" / f"{i}.parquet")
+    logins.write.parquet(f"{folder}/logins.parquet_old")
     ws = Workspace(spark, tiny)
     stream = stream_source(spark, folder, "logins", bytes_per_batch=1)  # one file each
     query, load = start_stream_load(spark, stream, ws.source, ws.spec("logins"), ws.dictionary, ws.catalog,
