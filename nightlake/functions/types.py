@@ -55,6 +55,20 @@ def lake_type_of_source(column_name: str, source_type: str) -> str:
     return source_type.upper()
 
 
+def lake_type_of_spark(column_name: str, dtype: T.DataType) -> str:
+    """Lake type name of a column as its source declares it; lists, structs and binary become text."""
+    if column_name in NAME_OVERRIDES:
+        return NAME_OVERRIDES[column_name]
+    kinds = (
+        (T.IntegralType, "INT64"),
+        (T.FractionalType, "FLOAT64"),
+        ((T.TimestampType, T.TimestampNTZType), "TIMESTAMP"),
+        (T.DateType, "DATE"),
+        (T.BooleanType, "BOOL"),
+    )
+    return next((lake for kind, lake in kinds if isinstance(dtype, kind)), "STRING")
+
+
 def lake_type_expr(column_name: Column, source_type: Column) -> Column:
     """Column form of the catalog rule: the lake type name of a catalog row."""
     expr = None

@@ -80,9 +80,16 @@ def since_filter(df: DataFrame, date_col: str, since: dt.datetime) -> DataFrame:
     return df.where(between_wall_clock(df, date_col, since, None))
 
 
-def exclude_keys(df: DataFrame, key_col: str, values: Iterable) -> DataFrame:
-    """Drop known-bad ids.  As with an SQL inequality, a NULL id is dropped too."""
-    values = list(values)
+def exclude_keys(df: DataFrame, key_col: str, values: Iterable | DataFrame) -> DataFrame:
+    """Drop known-bad ids.  As with an SQL inequality, a NULL id is dropped too.
+
+    A short list becomes a filter that the scan applies.  A long one comes as a table, whose first
+    column holds the ids.
+    """
+    if isinstance(values, DataFrame):
+        bad = values.select(F.col(values.columns[0]).cast(df.schema[key_col].dataType).alias(key_col)).distinct()
+        return df.where(F.col(key_col).isNotNull()).join(bad, key_col, "left_anti").select(df.columns)
+    values = [F.lit(v).cast(df.schema[key_col].dataType) for v in values]
     if not values:
         return df
     return df.where(~F.col(key_col).isin(values))

@@ -42,14 +42,25 @@ def is_enabled(status) -> bool:
     return status is None or str(status).strip().lower() != "off"
 
 
+def _exclusion(entry: Mapping, table: str, defaults: Mapping[str, tuple[str, Sequence]] | None) -> tuple[str, tuple] | None:
+    """Key column and known-bad values of a table: its own configuration first, then the defaults."""
+    if entry.get("exclude_column"):
+        return entry["exclude_column"], tuple(entry.get("exclude_values") or ())
+    column, values = (defaults or {}).get(table, (None, ()))
+    return (column, tuple(values)) if column else None
+
+
 def table_specs(
     config: DataFrame,
     db_name: str | None = None,
     exclusions: Mapping[str, tuple[str, Sequence]] | None = None,
     include_disabled: bool = False,
 ) -> list[TableSpec]:
-    """Table specs from the ingest config table (one small row per configured table)."""
-    exclusions = exclusions or {}
+    """Table specs from the ingest config table (one small row per configured table).
+
+    A row may name a table's known-bad ids in ``exclude_column`` and ``exclude_values`` (a list).
+    ``exclusions`` hold those of tables whose row names none.
+    """
     rows = config.distinct().collect()
     specs = []
     for r in sorted(rows, key=lambda r: (r["db_name"], r["table_name"])):
@@ -63,11 +74,7 @@ def table_specs(
             encryption=flag_is_true(r["encryption"]),
             date_col=r["date_col"],
             enabled=is_enabled(r["status"]),
-            exclude=(
-                (exclusions[r["table_name"]][0], tuple(exclusions[r["table_name"]][1]))
-                if r["table_name"] in exclusions
-                else None
-            ),
+            exclude=_exclusion(r.asDict(), r["table_name"], exclusions),
         )
         if spec.enabled or include_disabled:
             specs.append(spec)
@@ -80,13 +87,12 @@ def specs_from_yaml(text: str, exclusions: Mapping[str, tuple[str, Sequence]] |
     Database level: ``database``, ``schema``, ``dataset`` (other keys such as ``type`` or
     ``schedule`` are accepted and unused).  Each entry of ``tables``: ``name``,
     ``encryption`` (boolean or text), ``date_col``, and optionally ``status`` ('on'/'off' or
-    a YAML boolean) and ``schema`` overriding the database's source schema.  Disabled tables
-    are left out.
+    a YAML boolean), ``schema`` overriding the database's source schema, and known-bad ids in
+    ``exclude_column`` and ``exclude_values``.  Disabled tables are left out.
     """
     import yaml
 
     doc = yaml.safe_load(text) or {}
-    exclusions = exclusions or {}
     specs = []
     for entry in doc.get("tables") or []:
         name = entry["name"]
@@ -98,7 +104,7 @@ def specs_from_yaml(text: str, exclusions: Mapping[str, tuple[str, Sequence]] |
             encryption=flag_is_true(entry.get("encryption", False)),
             date_col=entry.get("date_col") or doc.get("date_col"),
             enabled=is_enabled(entry.get("status")),
-            exclude=(exclusions[name][0], tuple(exclusions[name][1])) if name in exclusions else None,
+            exclude=_exclusion(entry, name, exclusions),
         )
         if spec.enabled:
             specs.append(spec)

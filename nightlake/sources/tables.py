@@ -6,11 +6,14 @@ filter and only the needed columns are read.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from nightlake.sources.schemas import SOURCE_SCHEMAS, declared_schema
+from nightlake.sources.slices import TimeSlice
 
 
 @dataclass
@@ -29,6 +32,10 @@ class ParquetSource:
             reader = reader.schema(declared_schema(table))
         return reader.parquet(self.path(table))
 
+    def definition(self, table: str) -> StructType:
+        """Columns and types as the files declare them, from a footer."""
+        return self.spark.read.parquet(self.path(table)).schema
+
     __call__ = read
 
 
@@ -63,6 +70,16 @@ class JdbcSource:
 
     __call__ = read
 
+    def read_slices(self, table: str, date_col: str, slices: Sequence[TimeSlice]) -> DataFrame:
+        """The table read over one connection per slice, each with its own condition on the date."""
+        props = {"fetchsize": str(self.fetchsize), "preferTimestampNTZ": "true", **self.properties}
+        conditions = [s.condition(date_col) for s in slices]
+        return self.spark.read.jdbc(self.url, self._name(table), predicates=conditions, properties=props)
+
+    def definition(self, table: str) -> StructType:
+        """Columns and types from the database's metadata; no row is read."""
+        return self.read(table).schema
+
     def query(self, sql: str) -> DataFrame:
         """Run a SELECT in the source and return its rows as a table."""
         reader = self.spark.read.format("jdbc").option("url", self.url).option("query", sql)
