@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightlake.jobs.common import NIGHTLY_RUN, Workspace, backfill_runs, clean_sql, month_runs
+from nightlake.operators import incremental
 from nightlake.plans import ingest
+from nightlake.plans.config import TableSpec
 from nightlake.plans.ingest import Run, TableLoad
+from nightlake.plans.query_load import query_load
+from nightlake.sources.schemas import SOURCE_TABLES
 
 
 def load_table(ws: Workspace, table: str, runs: Sequence[Run] = (NIGHTLY_RUN,), layout=None, config=None) -> TableLoad:
@@ -105,6 +109,42 @@ def lake_append_devices(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_table(ws, "devices", [NIGHTLY_RUN], layout).lake_table()
 
 
+#: Donations with their agency's name and category, as a report wants them.
+DONATIONS_WITH_AGENCY = (
+    "SELECT d.trx_id, d.status, d.amount, a.agency_name, a.category, d.updated_date "
+    "FROM donations d LEFT JOIN agencies a ON a.agency_id = d.agency_id"
+)
+
+
+def load_query(ws: Workspace, sql: str, table: str, date_col: str, run: Run = NIGHTLY_RUN) -> TableLoad:
+    """Run the nightly load of a SELECT's result, which the source works out."""
+    spec = TableSpec("account", "wallet", "lake", table, encryption=False, date_col=date_col)
+    load = query_load(ws.spark, ws.source, sql, spec, run, ws.layout(f"query-{table}"))
+    load.run()
+    return load
+
+
+def ingest_query_result(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nightly load of donations joined to their agencies in the source; returns the rows it appended."""
+    return load_query(Workspace(spark, source_dir), DONATIONS_WITH_AGENCY, "donation_agencies", "updated_date").appended()
+
+
+def count_and_load(ws: Workspace, config: DataFrame) -> DataFrame:
+    """Nightly run of a configuration's tables: rows in the window, rows counted after exclusions, rows loaded."""
+    specs, layout = [s for s in ws.specs(config=config) if s.table_name in SOURCE_TABLES], ws.layout("exclusions")
+    results = ingest.ingest_all(ws.spark, ws.source, specs, ws.dictionary, ws.catalog, [NIGHTLY_RUN], layout)
+    ingest.require_loaded(results, SOURCE_TABLES)
+    report = []
+    for spec in specs:
+        load = TableLoad(ws.spark, ws.source, spec, ws.dictionary, ws.catalog, [NIGHTLY_RUN], layout)
+        window, counted = (
+            incremental.window_count(ws.table(spec.table_name), spec.date_col, NIGHTLY_RUN.logical_time, exclude).first()[0]
+            for exclude in (None, spec.exclude)
+        )
+        report.append((spec.table_name, window, counted, load.appended().count()))
+    return ws.spark.createDataFrame(report, "table_name string, window_rows bigint, counted_rows bigint, lake_rows bigint")
+
+
 def replay_daily_runs_otp_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     """The month's nightly OTP-failure loads run one after another on the same lake and keys.
 
@@ -226,3 +266,11 @@ SELECT 'donations', 'loaded', count(*), count(DISTINCT account_id),
 UNION ALL
 SELECT 'push_settings', 'failed', 0, 0, 0
 """
+
+DONATION_AGENCIES_SQL = f"""
+SELECT TIMESTAMP '2026-02-16 03:05:00' AS row_loaded_ts, d.trx_id, {clean_sql('d.status')} AS status,
+       CAST(d.amount AS DOUBLE) AS amount, {clean_sql('a.agency_name')} AS agency_name, {clean_sql('a.category')} AS category,
+       d.updated_date, DATE '2026-02-16' AS load_date
+FROM donations d LEFT JOIN agencies a ON a.agency_id = d.agency_id
+WHERE {_window_sql('d.updated_date')}
+"""
