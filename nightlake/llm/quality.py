@@ -129,29 +129,29 @@ class RatioModel:
     ratios: tuple[float, ...]
     threshold: float
 
-    def score(self, hashes: Column) -> Column:
-        """Mean log ratio of a text's n-grams, from its word hashes; 0 for a text without words."""
+    def score(self, grams: Column) -> Column:
+        """Mean log ratio of a text's n-grams, from their buckets; 0 for a text without words."""
         # One literal text that Spark turns into an array once, when it plans the query.
         ratios = F.split(F.lit(",".join(f"{r:.6f}" for r in self.ratios)), ",").cast("array<double>")
-        bucket = lambda h: F.pmod(h, F.lit(len(self.ratios))).cast("int")
-        total = lambda grams: F.aggregate(grams, F.lit(0.0), lambda acc, h: acc + F.get(ratios, bucket(h)))
-        return bind(hashes, lambda h: F.when(F.size(h) == 0, 0.0).otherwise(total(_grams(h)) / (2 * F.size(h))))
+        total = F.aggregate(grams, F.lit(0.0), lambda acc, bucket: acc + F.get(ratios, bucket))
+        return F.when(F.size(grams) == 0, 0.0).otherwise(total / F.size(grams))
 
 
-def fit_ratio(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()) -> RatioModel:
+def fit_ratio(texts: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()) -> RatioModel:
     """Count the n-gram buckets of the whole corpus and of its trusted part, and set the threshold.
 
-    Only the ``rules.buckets`` ratios reach the Spark driver.  The threshold lies midway
+    ``texts`` holds ``doc_id`` and the buckets of each text in ``_grams``.  Only the ``rules.buckets``
+    ratios reach the Spark driver.  The threshold lies midway
     between the lowest scores of good and the highest of bad labelled documents, leaving out the
     outermost ``rules.tail`` of each.  Without labels of both kinds
     there is nothing to tell them apart by, and every document passes.
     """
-    sample = stored(_labelled_sample(labels, rules), "quality-labels")
-    grams = docs.select("doc_id", _grams(_hashes(words(F.col("text")))).alias("grams"))
+    sample = F.broadcast(stored(_labelled_sample(labels, rules), "quality-labels"))
     counts = (
-        grams.join(F.broadcast(sample), "doc_id", "left")
-        .select(F.explode("grams").alias("gram"), F.coalesce("_good", F.lit(False)).cast("long").alias("trusted"))
-        .groupBy(F.pmod("gram", F.lit(rules.buckets)).cast("int").alias("bucket"))
+        texts.select("doc_id", "_grams")
+        .join(sample, "doc_id", "left")
+        .select(F.explode("_grams").alias("bucket"), F.coalesce("_good", F.lit(False)).cast("long").alias("trusted"))
+        .groupBy("bucket")
         .agg(F.count("*").alias("n"), F.sum("trusted").alias("n_trusted"))
         .collect()
     )
@@ -164,8 +164,8 @@ def fit_ratio(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityR
     model = RatioModel(tuple(ratios), float("-inf"))
     edges = {
         r._good: r.low if r._good else r.high
-        for r in docs.join(F.broadcast(sample), "doc_id")
-        .select("_good", model.score(_hashes(words(F.col("text")))).alias("score"))
+        for r in texts.join(sample, "doc_id")
+        .select("_good", model.score(F.col("_grams")).alias("score"))
         .groupBy("_good")
         .agg(F.percentile("score", F.lit(rules.tail)).alias("low"), F.percentile("score", F.lit(1 - rules.tail)).alias("high"))
         .collect()
@@ -175,22 +175,26 @@ def fit_ratio(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityR
     return replace(model, threshold=(edges[True] + edges[False]) / 2)
 
 
-def judge(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules(), with_text: bool = True) -> DataFrame:
     """``docs`` with the text statistics, ``base_failed``, ``ratio`` and ``kept``.
 
     A text fails the base rules with fewer than ``min_words`` words or with more than
     ``max_repeated_percent`` of its words in repeated three-word windows.  One that passes them
     is kept when its mean log ratio reaches the fitted threshold.  Repeated rows are judged
-    alike, and columns of ``docs`` that share a name with a result column are replaced.
+    alike, and columns of ``docs`` that share a name with a result column are replaced.  The text
+    itself can be left out of the result, which saves storing it.
     """
-    model = fit_ratio(docs.select("doc_id", "text"), labels, rules)
+    bucket = lambda h: F.pmod(h, F.lit(rules.buckets)).cast("int")
+    # Splitting and hashing the texts is most of the work, so it is done once and its result stored.
+    texts = text_statistics(docs).withColumn("_grams", bind(F.col("_hashes"), lambda h: F.transform(_grams(h), bucket)))
+    texts = stored(texts.drop("_hashes", *([] if with_text else ["text"])), "quality-texts")
+    model = fit_ratio(texts, labels, rules)
     failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words")
     )
     return (
-        text_statistics(docs)
-        .withColumn("base_failed", failed)
-        .withColumn("ratio", model.score(F.col("_hashes")))
+        texts.withColumn("base_failed", failed)
+        .withColumn("ratio", model.score(F.col("_grams")))
         .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= model.threshold))
-        .drop("_hashes")
+        .drop("_grams")
     )

@@ -28,7 +28,8 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def judged_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text statistics of every document and whether the quality rules keep it."""
-    judged = quality.judge(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    judged = quality.judge(docs, _table(spark, source_dir, "labels"), with_text=False)
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio"
     )
