@@ -60,6 +60,11 @@ def link_similar(docs: DataFrame, percent: int = 80) -> DataFrame:
     The component is the smallest id reachable by links.  Texts without words, or null, have no
     shingles and stand alone.  Rows with the same id and equal texts share a component.
     """
+    return _placed(docs, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def _placed(docs: DataFrame, percent: int) -> DataFrame:
+    """The rows of :func:`link_similar` with ``set_id``, the hash of the text's words, and the ``root`` of their component."""
     sized = stored(
         docs.select(
             "doc_id",
@@ -78,7 +83,7 @@ def link_similar(docs: DataFrame, percent: int = 80) -> DataFrame:
     placed = stored(placed, "join-roots")
     smallest = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, "root").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+        "doc_id", "set_id", "root", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     )
 
 
@@ -191,10 +196,17 @@ def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` with the row of the smallest id of each component; rows without an id all stay."""
-    found = stored(link_similar(docs, percent).where("doc_id IS NOT NULL").select("doc_id", "component_id"), "join-result")
+    """``docs`` with the row of the smallest id of each component; rows without an id all stay.
+
+    Rows that share an id but hold different texts are judged one by one, each by its own text.
+    """
+    found = stored(_placed(docs, percent).where("doc_id IS NOT NULL"), "join-result")
     leaving = found.where("doc_id != component_id").select("doc_id").distinct()
     repeated = found.groupBy("doc_id").count().where("count > 1").select("doc_id")
     once = docs.join(leaving.union(repeated), "doc_id", "left_anti")
-    again = docs.join(repeated.join(leaving, "doc_id", "left_anti"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(again).select(docs.columns)
+    # The few rows whose id is not theirs alone are told apart by their words.
+    first = found.where("doc_id = component_id").join(repeated, "doc_id", "left_semi")
+    first = first.select(F.col("doc_id").alias("_id"), F.col("set_id").alias("_set"), F.col("root").alias("_root")).distinct()
+    again = docs.join(repeated, "doc_id", "left_semi").withColumn("_words", F.xxhash64(word_hashes(F.col("text"))))
+    again = again.join(first, (F.col("doc_id") == F.col("_id")) & (F.col("_words") == F.col("_set"))).dropDuplicates(["_id", "_root"])
+    return once.select(docs.columns).unionByName(again.select(docs.columns))

@@ -67,6 +67,13 @@ def test_jaccard_links_equal_all_pairs(docs, none):
     assert ngram_join.link_similar(none).count() == 0
 
 
+def test_rows_that_share_an_id_keep_their_own_texts(spark):
+    rows = [(1, "one text"), (1, "another text"), (0, "One  text"), (1, "another  text"), (2, None), (2, "third")]
+    kept = ngram_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = sorted((r.doc_id, " ".join((r.text or "").split())) for r in kept)
+    assert found == [(0, "One text"), (1, "another text"), (2, ""), (2, "third")]
+
+
 def test_vectors_link_like_all_pairs(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(600, 16))
