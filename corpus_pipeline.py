@@ -13,7 +13,9 @@ from nightlake.llm.tables import stored
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return quality.judge(docs, labels).where("kept").select(docs.columns)
+    # Whole rows travel in one column, so that none of theirs can clash with a result's.
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return quality.judge(rows, labels, with_text=False).where("kept").select("row.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
