@@ -154,13 +154,19 @@ def replay_daily_runs_otp_failures(spark: SparkSession, source_dir: str) -> Data
     ws = Workspace(spark, source_dir)
     layout = ws.layout("replay-otp_failures")
     spec = ws.spec("otp_failures")
-    rows, columns = [], None
+    load, columns = None, None
     for run in month_runs():
         load = TableLoad(spark, ws.source, spec, ws.dictionary, ws.catalog, [run], layout, columns)
         columns = load.columns
-        result = load.run()
-        rows.append((run.day, result.row_count, result.new_keys))
-    report = spark.createDataFrame(rows, "run_day date, row_count bigint, new_keys bigint")
+        load.run()
+    runs = spark.createDataFrame(
+        [(r.day, incremental.as_utc(r.loaded_at), r.batch_id) for r in month_runs()],
+        "run_day date, row_loaded_ts timestamp, batch_id string",
+    )
+    # Counted in the tables themselves: a load that doubled or vanished would show.
+    stored = load.lake_table().groupBy("row_loaded_ts").agg(F.count("*").alias("row_count"))
+    keys = load.keys_with_batches().groupBy("batch_id").agg(F.count("*").alias("new_keys"))
+    report = runs.join(stored, "row_loaded_ts", "left").join(keys, "batch_id", "left").na.fill(0, ["row_count", "new_keys"])
     upto = Window.orderBy("run_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return report.select(
         "run_day",
