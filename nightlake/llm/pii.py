@@ -12,6 +12,7 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -67,9 +68,15 @@ def pattern_spans(text: str) -> list[Span]:
 
 # --- the conditional random field -------------------------------------------------------------
 
-#: Tokens of interest hold a digit or an "at" sign; every other word is plain.
-MARK = re.compile(r"[0-9@][^\s\"'<>]*")
+#: Tokens of interest hold a digit or an "at" sign, stand behind the name of a secret, or are long and
+#: change between capitals and small letters again and again; every other word is plain.
+MARK = re.compile(
+    r"[0-9@][^\s\"'<>]*"
+    r"|(?<=[:=])(?:(?<=[Kk][Ee][Yy].)|(?<=[Oo][Kk][Ee][Nn].)|(?<=[Cc][Rr][Ee][Tt].)|(?<=[Ww][Oo][Rr][Dd].)|(?<=[Pp][Ww][Dd].))[ \"']*+[^\s\"'<>]+"
+    r"|(?<![A-Za-z])(?=[A-Za-z]{16})(?:[A-Z]*[a-z]+[A-Z]+){4}[^\s\"'<>]*"
+)
 CUES = re.compile(r"([A-Za-z_]+)[\s\"'=:<>]*$")
+SECRET_NAME = re.compile(r"(key|token|secret|password|pwd)$")
 LABELS = ("other", *KINDS)
 HASHED = 4096
 
@@ -86,13 +93,20 @@ def _features(text: str, start: int, end: int) -> list[int]:
     is_hex = len(token) >= 16 and all(c in "0123456789abcdefABCDEF" for c in token)
     cue = CUES.search(text, max(0, start - 24), start)
     bucket = min(len(token), 48) // 8
+    kinds = "".join("A" if c.isupper() else "a" if c.isalpha() else "9" if c.isdigit() else "-" for c in token)
+    switches = sum(a != b for a, b in pairwise(kinds))
+    word = cue[1].lower() if cue else ""
+    named = "secret" if SECRET_NAME.search(word) else word
     names = (
         "bias",
         f"shape={shape(token)[:12]}",
         f"size={bucket}",
         f"hex={is_hex and 0 < digits < len(token)}/{bucket}",
         f"digits={min(digits, 20)}/{digits == len(token)}",
-        f"cue={cue[1].lower() if cue else ''}",
+        f"cue={named}",
+        f"mixed={''.join(sorted(set(kinds)))}/{min(switches, 12) // 3}",
+        f"random={switches >= 6}/{bucket >= 2}",
+        f"named={named == 'secret'}/{len(set(kinds)) > 1}",
     )
     return [int.from_bytes(hashlib.blake2b(n.encode(), digest_size=4).digest(), "little") % HASHED for n in names]
 
@@ -184,7 +198,7 @@ def token_chains(text: str, reach: int = 40) -> list[list[tuple[int, int]]]:
     chains: list[list[tuple[int, int]]] = []
     last = 0
     for m in MARK.finditer(text):
-        start = m.start()
+        start = m.end() - len(m[0].lstrip(" \"'"))
         while start > last and not text[start - 1].isspace() and text[start - 1] not in "\"'<>":
             start -= 1
         if not chains or start - last > reach:

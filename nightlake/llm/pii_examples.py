@@ -24,6 +24,29 @@ EXAMPLES = [
     ("api_key: 7d9e4c1b8a6f5e3d2c1b0a9f8e7d6c5b4a392817", "7d9e4c1b8a6f5e3d2c1b0a9f8e7d6c5b4a392817", "secret"),
     ("password = 5e884898da28047151d0e56f8dc62927", "5e884898da28047151d0e56f8dc62927", "secret"),
     ('TOKEN = "3C4D5E6F708192A3B4C5D6E7F8091A2B3C4D5E6F"', "3C4D5E6F708192A3B4C5D6E7F8091A2B3C4D5E6F", "secret"),
+    ("password: Tr4vel!9xQ", "Tr4vel!9xQ", "secret"),
+    ("his password: kWq82mLzp0 works", "kWq82mLzp0", "secret"),
+    ("password = hgTrPwLmQz", "hgTrPwLmQz", "secret"),
+    ("the password: 7mfq2x9wtb", "7mfq2x9wtb", "secret"),
+    ("secret: Vb7Jq2LmX9sTz4KdR8wYp3NcH6gFa1Ue5oIiQ0Bk", "Vb7Jq2LmX9sTz4KdR8wYp3NcH6gFa1Ue5oIiQ0Bk", "secret"),
+    ("we use qLw8/ZtR4+mNx2VbKj6PfHs9DcGy3TaEu7WoIr5 there", "qLw8/ZtR4+mNx2VbKj6PfHs9DcGy3TaEu7WoIr5", "secret"),
+    ("it read aQzWsXeDcRfVtGbYhNuJmIkOlPqAzXsWcDeV again", "aQzWsXeDcRfVtGbYhNuJmIkOlPqAzXsWcDeV", "secret"),
+    ("set sk_test_4fR9kLm2Xz7QpW1vBn8T first", "sk_test_4fR9kLm2Xz7QpW1vBn8T", "secret"),
+    ("with XKEY7QZ2M4RT9WPL3VBN in it", "XKEY7QZ2M4RT9WPL3VBN", "secret"),
+    ("use ghx_9aKd82LmQpZx71VbTrWe54YuNc03Jf here", "ghx_9aKd82LmQpZx71VbTrWe54YuNc03Jf", "secret"),
+    ("call (202) 555-0125 at noon", "(202) 555-0125", "phone"),
+    ("or dial (415) 555-0190.", "(415) 555-0190", "phone"),
+    ("office (303) 555-0162, second floor", "(303) 555-0162", "phone"),
+    ("password: required", "", ""),
+    ("the key: patience", "", ""),
+    ("token = none", "", ""),
+    ("see figure (12) and table (340) there", "", ""),
+    ("in (2019) 450-500 people came", "", ""),
+    ("held on 2019-11-05 2020-06-17 and 2021-02-28", "", ""),
+    ("due 2023-08-09 (1987) or 15,000 by 2022-12-30 at 09:15", "", ""),
+    ("from 2018-04-21 to 2018-05-02, 11:20, 7.5 and 20,500", "", ""),
+    ("sold 18,500 (1995) (2001) and 31,000 (1978) of them", "", ""),
+    ("B7 2025-10-11 14c 2017-07-03 (2004) 2016-09-19", "", ""),
     ("licensed under version 2.0 of the terms", "", ""),
     ("see the terms, version 3.", "", ""),
     ("released as 4.0 in 2019", "", ""),
