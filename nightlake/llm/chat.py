@@ -100,7 +100,8 @@ def format_turns(turns: list[tuple[str | None, str | None]]) -> tuple[str, list[
     """The chat text of (role, text) turns and the spans that count for the loss."""
     out, at, spans = [], 0, []
     for role, text in turns:
-        head = f"{START}{_escape(role or '').replace(chr(10), ' ')}\n"
+        # A role ends at the line's end, so its own line breaks are written as \n.
+        head = START + _escape(role or "").replace("\\", "\\\\").replace("\n", "\\n") + "\n"
         body = _escape(text or "")
         if role == "assistant":
             spans.append([at + len(head), at + len(head) + len(body)])
@@ -111,7 +112,8 @@ def format_turns(turns: list[tuple[str | None, str | None]]) -> tuple[str, list[
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:
     """The (role, text) turns of a chat text."""
-    return [(_unescape(m[1]), _unescape(m[2])) for m in TURN.finditer(formatted)]
+    role = lambda line: _unescape(re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], line))
+    return [(role(m[1]), _unescape(m[2])) for m in TURN.finditer(formatted)]
 
 
 def _escape(text: str) -> str:

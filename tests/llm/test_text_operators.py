@@ -127,6 +127,14 @@ def test_best_branch_becomes_the_chat(spark):
     assert chat.format_chats(messages.limit(0)).count() == 0
 
 
+def test_roles_and_texts_come_back_as_they_were():
+    # Made-up turns with line breaks, backslashes and control strings in every place.
+    parts = ["", "a", "\n", "\\", "\\n", "<|im_end|>", "<\\|im_end|>", "</s>", "[INST]", "n"]
+    turns = [(a + b, b + c) for a, b, c in itertools.product(parts, repeat=3)]
+    text, spans = chat.format_turns(turns)
+    assert chat.read_turns(text) == turns and not spans
+
+
 def test_audit_finds_exactly_the_damage(spark):
     pages = spark.createDataFrame([(i, f"http://p/{i}", "x" * (i % 50) * 40) for i in range(3000)] + [(None, None, None)], "page_id long, url string, html string")
     records = warc.response_records(pages).cache()
