@@ -56,13 +56,14 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     n_messages = left + 1
     while left and longest < n_messages:
         above = reach.select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("path").alias("front"), F.col("score").alias("more"))
+        # Paths that have reached their root wait; only the others look further up.
         reach = stored(
-            reach.join(above, "up", "left").select(
+            reach.where("up IS NOT NULL").join(above, "up", "left").select(
                 "message_id",
                 F.col("next").alias("up"),
                 F.concat(F.coalesce("front", F.array().cast("array<string>")), "path").alias("path"),
                 (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-            ),
+            ).unionByName(reach.where("up IS NULL")),
             "chat-paths",
         )
         left, longest = reach.where("up IS NOT NULL").count(), 2 * longest
