@@ -3,7 +3,8 @@
 If two sets are similar enough, they share a token among the first few of each, whatever order
 all tokens are put in.  So a pair is a candidate only when it does so under every order used here.
 All orders put tokens that few sets hold first, which makes common passages useless as meeting
-points.  Sets that are equal count as one from the start, and large groups of near copies are
+points.  The first order knows token frequencies only roughly, by buckets, and reads texts as they
+are; the exact orders then look at the few sets that pass it.  Sets that are equal count as one from the start, and large groups of near copies are
 compared with one central member first: pairs that are then known to be in one component need
 no comparison of their own.
 """
@@ -11,12 +12,17 @@ no comparison of their own.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nightlake.llm.components import components
-from nightlake.llm.tables import bind, lower_ascii, stored, words
+from nightlake.llm.shingling import shingle_sets
+from nightlake.llm.tables import stored
 
 
 #: Large groups that are still apart are tried with other centres until the pairs left to compare
@@ -24,28 +30,9 @@ from nightlake.llm.tables import bind, lower_ascii, stored, words
 PAIRS_PER_ENTRY = 4
 
 
-def _after(items: Column, step: int) -> Column:
-    return F.slice(items, step + 1, F.greatest(F.size(items), F.lit(1)))
-
-
-def word_hashes(text: Column) -> Column:
-    """Hash of every word in lower case, in text order."""
-    return F.transform(words(lower_ascii(text)), lambda w: F.xxhash64(w))
-
-
-def shingles(text: Column) -> Column:
-    """Hashes of every five words in a row; fewer words count as one shingle, none as no shingle."""
-    return bind(word_hashes(text), lambda one: bind(_joined(one, one, 1), lambda two: _fives(one, _joined(two, two, 2))))
-
-
-def _joined(items: Column, others: Column, step: int) -> Column:
-    """Hash of each item with the other that lies ``step`` places on."""
-    return F.zip_with(items, _after(others, step), lambda a, b: F.xxhash64(a, b))
-
-
-def _fives(one: Column, four: Column) -> Column:
-    n = F.size(one)
-    return F.slice(_joined(four, one, 4), 1, F.when(n >= 5, n - 4).otherwise(F.least(n, F.lit(1))))
+#: Tokens are put in order by how often their bucket of this many bits occurs, so that the driver
+#: and every task hold 65,536 counts, however large the corpus.
+BUCKET_BITS = 16
 
 
 def prefix_length(n: Column, percent: int) -> Column:
@@ -65,83 +52,117 @@ def link_similar(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 def _placed(docs: DataFrame, percent: int) -> DataFrame:
     """The rows of :func:`link_similar` with ``set_id``, the hash of the text's words, and the ``root`` of their component."""
-    sized = stored(
-        docs.select(
-            "doc_id",
-            "text",
-            F.size(F.array_distinct(shingles(F.col("text")))).cast("long").alias("n_shingles"),
-            F.xxhash64(word_hashes(F.col("text"))).alias("set_id"),
-        ),
-        "join-sizes",
-    )
-    # Texts of the same words in the same order have the same set.
-    unique = stored(sized.where("n_shingles > 0").select("set_id", "text").dropDuplicates(["set_id"]), "join-texts")
-    prefixes = _prefixes(unique, percent)
-    links = _links(unique, prefixes, percent)
-    roots = components(links).select(F.col("node").alias("set_id"), "root")
-    placed = sized.drop("text").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    placed = stored(placed, "join-roots")
+    sized = stored(docs.select("doc_id", "text").mapInArrow(_sizes, "doc_id long, set_id long, n_shingles long"), "join-sizes")
+    members = _members(docs.select("text"), percent)
+    roots = components(_links(_prefixes(members, percent), members, percent)).select(F.col("node").alias("set_id"), "root")
+    placed = stored(sized.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")), "join-roots")
     smallest = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, "root").select(
         "doc_id", "set_id", "root", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     )
 
 
-def _prefixes(unique: DataFrame, percent: int) -> DataFrame:
-    """Per set: its size and its prefix tokens that other sets hold, under two orders.
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [(set_id, len(grams)) for set_id, grams in shingle_sets(batch.column(1))]
+        ids, sizes = zip(*found) if found else ((), ())
+        yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64())], ["doc_id", "set_id", "n_shingles"])
 
-    Sets whose prefix holds only tokens of their own have no similar set and are left out.
-    """
-    # Orders look at even tokens first; where those are too few for the prefix, at odd ones too.
-    n = F.size("grams").cast("long")
-    even = F.filter("grams", lambda g: g % 2 == 0)
-    listed = (
-        unique.select("set_id", F.array_distinct(shingles(F.col("text"))).alias("grams"))
-        .select("set_id", "grams", n.alias("n"), even.alias("even"))
-        .withColumn("p", prefix_length(F.col("n"), percent))
-        .withColumn("tokens", F.when(F.size("even") >= F.col("p"), F.col("even")).otherwise(F.col("grams")))
-    )
-    entries = stored(listed.select("set_id", "n", F.size("even").alias("n_even"), "p", F.size("tokens").alias("listed"), "tokens"), "join-tokens")
-    tokens = entries.select("set_id", F.explode("tokens").alias("token"))
-    common = tokens.groupBy("token").agg(F.count("*").alias("held_by")).where("held_by > 1")
-    shared = (
-        tokens.join(common, "token")
-        .groupBy("set_id")
-        .agg(F.collect_list(F.struct((F.col("token") % 2 != 0).alias("odd"), "held_by", "token")).alias("shared"))
-    )
-    known = shared.join(entries.drop("tokens"), "set_id")
-    rare_first = F.array_sort("shared")
-    coarse = F.array_sort(
-        F.transform(
-            "shared",
-            lambda s: F.struct(s["odd"].alias("odd"), F.floor(F.log2(s["held_by"])).alias("held_by"), F.xxhash64(s["token"]).alias("mixed"), s["token"].alias("token")),
-        )
-    )
-    return stored(
-        known.select("set_id", "n", (F.col("listed") - F.size("shared")).alias("own"), _cut(rare_first).alias("first"), _cut(coarse).alias("second")).where(F.size("first") > 0),
-        "join-prefixes",
-    )
+
+def _buckets(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
-def _cut(ordered: Column) -> Column:
-    """Tokens of an ordered list of shared tokens that lie in the set's prefix.
+def _bucket_ranks(texts: DataFrame) -> np.ndarray:
+    """Place of every bucket when those with the fewest tokens come first."""
 
-    Tokens that no other set holds come first in each half of an order and use up its places.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << BUCKET_BITS, np.int64)
+        for batch in batches:
+            for _, grams in shingle_sets(batch.column(0)):
+                np.add.at(counts, _buckets(grams), 1)
+        filled = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(counts[filled])], ["bucket", "n"])
+
+    totals = texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << BUCKET_BITS, np.int64)
+    counts[totals["bucket"]] = totals["n"]
+    ranks = np.empty(len(counts), np.uint64)
+    ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.uint64)
+    return ranks
+
+
+def _members(texts: DataFrame, percent: int) -> DataFrame:
+    """``set_id`` and shingles, ``grams``, of every set that may have a similar one.
+
+    Two similar sets share at least ``k`` of their first ``p + k - 1`` tokens in any order, where
+    ``p`` is the prefix length.  Sets that share fewer with all others together are left out; a
+    passage that many texts quote does not suffice.
     """
-    even, odd = F.filter(ordered, lambda s: ~s["odd"]), F.filter(ordered, lambda s: s["odd"])
-    own_even = F.col("n_even") - F.size(even)
-    own_odd = F.col("n") - F.col("n_even") - F.size(odd)
-    in_even = F.greatest(F.lit(0), F.col("p") - own_even).cast("int")
-    in_odd = F.greatest(F.lit(0), F.col("p") - F.col("n_even") - own_odd).cast("int")
-    return F.transform(F.concat(F.slice(even, 1, in_even), F.slice(odd, 1, in_odd)), lambda s: s["token"])
+    ranks = _bucket_ranks(texts)
+
+    def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        below = np.uint64((1 << 64 - BUCKET_BITS) - 1)
+        for batch in batches:
+            ids, needs, ends, tokens = [], [], [0], [np.zeros(0, np.uint64)]
+            for set_id, grams in shingle_sets(batch.column(0)):
+                if len(grams):
+                    p = len(grams) - -(-len(grams) * percent // 100) + 1
+                    k = min(max(1, p // 4), len(grams) - p + 1)
+                    # The rank takes the bucket's place, so that every token keeps a number of its own.
+                    ordered = np.sort(ranks[_buckets(grams)] << np.uint64(64 - BUCKET_BITS) | grams & below)
+                    ids.append(set_id)
+                    needs.append(k)
+                    tokens.append(ordered[: p + k - 1])
+                    ends.append(ends[-1] + len(tokens[-1]))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(tokens).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(needs, pa.int32()), lists], ["set_id", "k", "tokens"])
+
+    entries = texts.mapInArrow(starts, "set_id long, k int, tokens array<long>").select("set_id", "k", F.explode("tokens").alias("token"))
+    holder = F.hash("set_id")
+    held = entries.groupBy("token").agg(F.min(holder).alias("low"), F.max(holder).alias("high"))
+    shared = stored(held.where("low < high").select("token"), "join-shared")
+    # Copies of a text add to its count, which lets more sets pass but never fewer.
+    passing = entries.join(shared, "token").groupBy("set_id").agg(F.count("*").alias("n"), F.first("k").alias("k")).where("n >= k")
+    passing = stored(passing.select("set_id"), "join-passing")
+    sets = texts.mapInArrow(_grams, "set_id long, grams array<long>").join(passing, "set_id", "left_semi")
+    return stored(sets.dropDuplicates(["set_id"]), "join-members")
+
+
+def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = list(shingle_sets(batch.column(0)))
+        ends = np.cumsum([0, *(len(grams) for _, grams in found)])
+        values = np.concatenate([np.zeros(0, np.uint64), *(grams for _, grams in found)]).view(np.int64)
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+        yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in found], pa.int64()), lists], ["set_id", "grams"])
+
+
+def _prefixes(members: DataFrame, percent: int) -> DataFrame:
+    """Per set: its size, how many tokens no other set holds, and its shared prefix tokens under two orders.
+
+    Tokens that only one set holds come first in both orders and use up places of its prefix.  Sets
+    whose prefix holds nothing else have no similar set and are left out.
+    """
+    tokens = members.select("set_id", F.explode("grams").alias("token"))
+    common = stored(tokens.groupBy("token").agg(F.count("*").alias("held_by")).where("held_by > 1"), "join-common")
+    shared = tokens.join(common, "token").groupBy("set_id").agg(F.collect_list(F.struct("held_by", "token")).alias("shared"))
+    coarse = F.transform(
+        "shared", lambda s: F.struct(F.floor(F.log2(s["held_by"])).alias("held_by"), F.xxhash64(s["token"]).alias("mixed"), s["token"].alias("token"))
+    )
+    n = F.size("grams").cast("long")
+    sized = shared.join(members.select("set_id", n.alias("n")), "set_id").withColumn("own", F.col("n") - F.size("shared"))
+    places = F.greatest(F.lit(0), prefix_length(F.col("n"), percent) - F.col("own")).cast("int")
+
+    def cut(ordered: Column) -> Column:
+        return F.transform(F.slice(F.array_sort(ordered), 1, places), lambda s: s["token"])
 
+    return stored(sized.where(places > 0).select("set_id", "n", "own", cut(F.col("shared")).alias("first"), cut(coarse).alias("second")), "join-prefixes")
 
-def _links(unique: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+
+def _links(prefixes: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Similar pairs that connect every component, as ``a`` and ``b``."""
-    members = unique.join(prefixes.select("set_id", "n", "second"), "set_id").select(
-        "set_id", "n", "second", F.array_distinct(shingles(F.col("text"))).alias("grams")
-    )
-    members = stored(members, "join-members")
+    members = stored(members.join(prefixes.select("set_id", "n", "own", "second"), "set_id"), "join-compared")
     entries = prefixes.select("set_id", "n", "own", F.explode("first").alias("token")).withColumn("root", F.col("set_id"))
     entries, links, turn, before = stored(entries, "join-entries"), None, 0, math.inf
     while True:
@@ -169,18 +190,24 @@ def _links(unique: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
         right,
         (F.col("l.token") == F.col("r.token"))
         & (F.col("l.root") < F.col("r.root"))
-        & (100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n")),
+        & _may_link(*(F.col(c) for c in ("l.n", "l.own", "r.n", "r.own")), percent),
     ).select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b"))
     return links.union(_verified(apart.distinct(), members, percent))
 
 
+def _may_link(n_a: Column, own_a: Column, n_b: Column, own_b: Column, percent: int) -> Column:
+    """Whether two sets would be similar if they shared all tokens that are not theirs alone."""
+    most = F.least(n_a - own_a, n_b - own_b)
+    return 100 * most >= percent * (n_a + n_b - most)
+
+
 def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Pairs that also meet under the second order and whose sets are similar."""
-    brief = members.select("set_id", "n", "second")
+    brief = members.select("set_id", "n", "own", "second")
     met = (
-        pairs.join(brief.toDF("a", "n_a", "second_a"), "a")
-        .join(brief.toDF("b", "n_b", "second_b"), "b")
-        .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+        pairs.join(brief.toDF("a", "n_a", "own_a", "second_a"), "a")
+        .join(brief.toDF("b", "n_b", "own_b", "second_b"), "b")
+        .where(_may_link(*(F.col(c) for c in ("n_a", "own_a", "n_b", "own_b")), percent))
         .where(F.arrays_overlap("second_a", "second_b"))
         .select("a", "b")
     )
@@ -195,6 +222,17 @@ def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _with_set_id(docs: DataFrame, name: str) -> DataFrame:
+    place = docs.columns.index("text")
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = pa.array([set_id for set_id, _ in shingle_sets(batch.column(place))], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, name])
+
+    return docs.mapInArrow(add, T.StructType([*docs.schema.fields, T.StructField(name, T.LongType())]))
+
+
 def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with the row of the smallest id of each component; rows without an id all stay.
 
@@ -207,6 +245,6 @@ def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
     # The few rows whose id is not theirs alone are told apart by their words.
     first = found.where("doc_id = component_id").join(repeated, "doc_id", "left_semi")
     first = first.select(F.col("doc_id").alias("_id"), F.col("set_id").alias("_set"), F.col("root").alias("_root")).distinct()
-    again = docs.join(repeated, "doc_id", "left_semi").withColumn("_words", F.xxhash64(word_hashes(F.col("text"))))
+    again = _with_set_id(docs.join(repeated, "doc_id", "left_semi"), "_words")
     again = again.join(first, (F.col("doc_id") == F.col("_id")) & (F.col("_words") == F.col("_set"))).dropDuplicates(["_id", "_root"])
     return once.select(docs.columns).unionByName(again.select(docs.columns))
