@@ -34,6 +34,9 @@ PAIRS_PER_ENTRY = 4
 #: and every task hold 65,536 counts, however large the corpus.
 BUCKET_BITS = 16
 
+#: Up to this many set ids (8 bytes each) are sent to every executor, so that other sets' shingles stay where they are.
+BROADCAST_ROWS = 1_000_000
+
 
 def prefix_length(n: Column, percent: int) -> Column:
     """How many first tokens of a set of ``n`` must meet those of any similar set."""
@@ -125,6 +128,8 @@ def _members(texts: DataFrame, percent: int) -> DataFrame:
     # Copies of a text add to its count, which lets more sets pass but never fewer.
     passing = entries.join(shared, "token").groupBy("set_id").agg(F.count("*").alias("n"), F.first("k").alias("k")).where("n >= k")
     passing = stored(passing.select("set_id"), "join-passing")
+    if passing.count() <= BROADCAST_ROWS:
+        passing = F.broadcast(passing)
     sets = texts.mapInArrow(_grams, "set_id long, grams array<long>").join(passing, "set_id", "left_semi")
     return stored(sets.dropDuplicates(["set_id"]), "join-members")
 
