@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from nightlake.llm import chat, embedding_dedup, language_model, mixing, ngram_j
 from nightlake.llm.elias_fano import PairTrie
 from nightlake.llm.pii_examples import EXAMPLES
 from nightlake.llm.suffixes import suffix_array
+from nightlake.session import shared_root
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, taken string, kept string, hash string"
 VOCABULARY = [f"w{i}" for i in range(400)]
@@ -204,6 +206,27 @@ def test_rare_words_have_their_own_contexts(spark):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t) - 1, sum(count[w] > 0 for w in t[1:]), total)
 
 
+def test_common_words_and_pairs_score_as_if_in_one_group(spark, monkeypatch):
+    draw = random.Random(7)
+    rows = [(i, " ".join(draw.choices(VOCABULARY, k=draw.randint(0, 60)) + ["so", "it", "goes"] * (i % 5))) for i in range(300)]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string")
+    whole = sorted(tuple(r) for r in language_model.score_texts(docs, prior=50.0).collect())
+    monkeypatch.setattr(language_model, "COMMON_TOKENS", 100)
+    monkeypatch.setattr(language_model, "TOKENS_PER_GROUP", 1000)
+    parts = sorted(tuple(r) for r in language_model.score_texts(docs, prior=50.0).collect())
+    assert len(whole) == 301 and [r[:5] for r in whole] == [r[:5] for r in parts]
+    assert np.allclose([r[5:] for r in whole], [r[5:] for r in parts])
+
+
+def test_pair_model_keeps_no_table_of_pairs(spark):
+    draw = random.Random(8)
+    rows = [(i, " ".join(f"w{draw.randrange(3000)}" for _ in range(300))) for i in range(400)]
+    files = lambda: {p: p.stat().st_size for p in Path(shared_root(spark)).rglob("*.parquet") if p.is_file()}
+    before = files()
+    assert language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).count() == 400
+    assert sum(size for p, size in files().items() if p not in before) < sum(len(text) for _, text in rows) / 2
+
+
 def test_suffixes_are_sorted():
     draw = random.Random(2)
     for _ in range(3000):
