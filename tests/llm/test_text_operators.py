@@ -291,3 +291,18 @@ def test_packed_pieces_cover_every_id_once(docs, none):
     for _, own in pieces.sort_values("offset").groupby("sequence_id"):
         assert own.offset.tolist() == [0, *own.length.cumsum()[:-1]] and own.length.sum() <= 1024
     assert packing.pack(none, folder).count() == 0
+
+
+def test_texts_stay_in_place_when_similar_ones_leave(spark):
+    line = " ".join(VOCABULARY[:60])
+    docs = spark.createDataFrame([(1, line), (2, line + " end"), (3, "another text"), (3, "a third")], "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = ngram_join.keep_one_of_each(docs)
+        plan = kept._jdf.queryExecution().sparkPlan().toString()
+        assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, line), (3, "a third"), (3, "another text")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Only the few rows with a repeated id may be shuffled, by their id and words.
+    assert not re.search(r"SortMergeJoin \[doc_id#\d+L\],", plan)
