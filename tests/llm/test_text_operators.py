@@ -306,3 +306,11 @@ def test_texts_stay_in_place_when_similar_ones_leave(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     # Only the few rows with a repeated id may be shuffled, by their id and words.
     assert not re.search(r"SortMergeJoin \[doc_id#\d+L\],", plan)
+
+
+def test_only_pieces_that_share_a_hash_are_searched(monkeypatch):
+    searched = []
+    monkeypatch.setattr(repeats, "suffix_array", lambda text: searched.append(text) or suffix_array(text))
+    low = repeats.holders_by_hash(np.array([7, 8, 7]), [b"abcde", b"fghi", b"xbcde"], [5, 4, 3], 4)
+    assert [x.tolist() for x in low] == [[5, 3], [4], [3, 3]]
+    assert searched == [b"abcdexbcde"]
