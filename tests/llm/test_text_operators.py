@@ -76,6 +76,30 @@ def test_rows_that_share_an_id_keep_their_own_texts(spark):
     assert found == [(0, "One text"), (1, "another text"), (2, ""), (2, "third")]
 
 
+def test_crowds_of_near_copies_make_few_pairs(spark, monkeypatch):
+    """Made-up texts that all differ from one another in some words of a common text."""
+    draw = random.Random(8)
+    base = [f"c{i}" for i in range(150)]
+    texts = []
+    for i in range(150):
+        words = base[:]
+        for place in draw.sample(range(150), draw.choice([2, 3, 3, 4, 4])):
+            words[place] = f"own{i}x{place}"
+        texts.append(words)
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in texts]
+    low = list(range(len(sets)))
+    links = [(a, b) for a, b in itertools.combinations(low, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in links:
+            low[a] = low[b] = min(low[a], low[b])
+    compared, verified = [], ngram_join._verified
+    monkeypatch.setattr(ngram_join, "_verified", lambda pairs, *given: compared.append(pairs.count()) or verified(pairs, *given))
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in ngram_join.link_similar(rows).collect()} == dict(enumerate(low))
+    assert len(set(low)) > 20
+    assert 10 * max(compared) < math.comb(len(texts), 2)
+
+
 def test_vectors_link_like_all_pairs(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(600, 16))
