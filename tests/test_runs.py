@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightlake.jobs import loads, protect, reports
-from nightlake.jobs.common import Workspace, backfill_runs
+from nightlake.jobs.common import Workspace, backfill_runs, month_runs
+from nightlake.operators import pii
 from nightlake.plans import ingest
 from nightlake.plans.ingest import TableLoad
+from nightlake.sinks import lake
 from nightlake.streaming.ingest import start_stream_load, stream_source
 from tests.oracle import connect
 
@@ -90,7 +92,6 @@ def test_load_plans_stay_in_the_jvm_and_join_once(spark, sf001):
     scan_plan = batch._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(update_date), GreaterThanOrEqual(update_date" in scan_plan
     keys = spark.createDataFrame([], "key_id string, keyset binary")
-    from nightlake.operators import pii
 
     encrypted = pii.encrypt_pii(pii.key_lookup(batch, keys, "user_id", 0), load.plan)
     plan = encrypted._jdf.queryExecution().executedPlan().toString()
@@ -179,3 +180,31 @@ def test_failed_loads_are_not_reported_as_clean():
     require_loaded([LoadResult("logins", "loaded"), LoadResult("tokens", "failed", error="not listed")], ["logins"])
     with pytest.raises(RuntimeError, match="accounts .*unreadable"):
         require_loaded([LoadResult("accounts", "failed", error="unreadable")], ["accounts"])
+
+
+def test_rows_of_several_runs_are_shuffled_once_for_keys_and_write(spark, sf001, monkeypatch):
+    """Also when the keys are too many to broadcast; what is stored decrypts to the prepared rows."""
+    monkeypatch.setattr(pii, "BROADCAST_KEY_ROWS", 50)
+    monkeypatch.setattr(pii, "HOT_KEY_MIN_ROWS", 2)
+    plans, write_lake = [], lake.write_lake
+
+    def write(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write_lake(df, *args)
+
+    monkeypatch.setattr(lake, "write_lake", write)
+    ws = Workspace(spark, sf001)
+    load = TableLoad(spark, ws.source, ws.spec("logins"), ws.dictionary, ws.catalog, month_runs()[:4], ws.layout("test-once"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        result = load.run()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plans[0]
+    assert not [line for line in plans[0].splitlines() if "Exchange" in line and "_wanted" in line]
+    columns = ["login_id", "row_loaded_ts", "user_id", "ip_address", "session_id", "user_agent"]
+    stored = protect.decrypt_lake(load, load.appended()).select(columns)
+    expected = load.prepared().where("user_id IS NOT NULL").select(columns)
+    assert result.row_count == load.prepared().count() == stored.count() > expected.count() > 0
+    assert sorted(map(str, stored.where("user_id IS NOT NULL").collect())) == sorted(map(str, expected.collect()))
